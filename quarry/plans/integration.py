@@ -36,24 +36,24 @@ def _interior_sums(
 ) -> DataFrame:
     """Sum f(x(i)) for i = first..last (inclusive) per ``key`` row of ``tasks``, in chunks.
 
-    Returns key columns plus ``interior`` (0.0 when the range is empty).
+    Returns every column of ``tasks`` plus ``interior`` (0.0 when the range is empty).  The
+    other columns ride along through the aggregate, so no join back to ``tasks`` is needed.
     """
+    carried = [c for c in tasks.columns if c not in key]
     count = F.greatest(F.col(last) - F.col(first) + 1, F.lit(0))
-    n_chunks = F.ceil(count / F.lit(chunk)).cast("bigint")
-    chunks = tasks.select(
-        *tasks.columns,
-        F.explode(
-            F.when(n_chunks > 0, F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).otherwise(F.array().cast("array<bigint>"))
-        ).alias("_chunk"),
-    )
+    n_chunks = F.greatest(F.ceil(count / F.lit(chunk)).cast("bigint"), F.lit(1).cast("bigint"))
+    chunks = tasks.select(*tasks.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("_chunk"))
     # Spread chunks over tasks before generating points, so one long job is many tasks.
     parts = int(tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = chunks.repartition(parts, *key, "_chunk")
     lo = F.col(first) + F.col("_chunk") * chunk
     hi = F.least(lo + chunk - 1, F.col(last))
-    points = chunks.select(*key, *[c for c in tasks.columns if c not in key], F.explode(F.sequence(lo, hi)).alias("_i"))
-    partial = points.groupBy(*key).agg(F.sum(f(x(F.col("_i")))).alias("interior"))
-    return tasks.select(*key).join(partial, key, "left").select(*key, F.coalesce("interior", F.lit(0.0)).alias("interior"))
+    ids = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+    points = chunks.select(*tasks.columns, F.explode_outer(ids).alias("_i"))
+    return points.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in carried],
+        F.coalesce(F.sum(f(x(F.col("_i")))), F.lit(0.0)).alias("interior"),
+    )
 
 
 def trapezoid(
@@ -70,17 +70,20 @@ def trapezoid(
     NULL when a, b or n is NULL or n < 1; a = b gives 0; a > b gives the negative value.
     """
     key = [key] if isinstance(key, str) else list(key)
+    cols = jobs.columns
     valid = F.col(a).isNotNull() & F.col(b).isNotNull() & F.col(n).isNotNull() & (F.col(n) >= 1)
     tasks = jobs.where(valid).select(
-        *key, F.col(a).alias("_a"), F.col(b).alias("_b"), F.col(n).cast("bigint").alias("_n")
-    ).withColumn("_h", (F.col("_b") - F.col("_a")) / F.col("_n")).withColumn("_first", F.lit(1).cast("bigint")).withColumn(
-        "_last", F.col("_n") - 1
+        *cols,
+        ((F.col(b) - F.col(a)) / F.col(n)).alias("_h"),
+        F.lit(1).cast("bigint").alias("_first"),
+        (F.col(n).cast("bigint") - 1).alias("_last"),
     )
-    sums = _interior_sums(tasks, key, f, "_first", "_last", lambda i: F.col("_a") + i * F.col("_h"), chunk)
-    value = tasks.join(sums, key).select(
-        *key, (F.col("_h") * (f(F.col("_a")) / 2 + F.col("interior") + f(F.col("_b")) / 2)).alias("integral")
+    sums = _interior_sums(tasks, key, f, "_first", "_last", lambda i: F.col(a) + i * F.col("_h"), chunk)
+    value = sums.select(
+        *cols, (F.col("_h") * (f(F.col(a)) / 2 + F.col("interior") + f(F.col(b)) / 2)).alias("integral")
     )
-    return jobs.join(value, key, "left")
+    rest = jobs.where(~valid).select(*cols, F.lit(None).cast("double").alias("integral"))
+    return value.unionByName(rest)
 
 
 def integrate(jobs: DataFrame, f: Integrand = F.cos, chunk: int = CHUNK) -> DataFrame:
@@ -137,8 +140,8 @@ def adaptive_integration(
         # New points of the doubled grid: x = a + i * h2, i odd in 1..2m-1, i.e. i = 2j + 1.
         h2 = (F.col("b") - F.col("a")) / F.lit(2 * m)
         tasks = state.withColumn("_first", F.lit(0).cast("bigint")).withColumn("_last", F.lit(m - 1).cast("bigint"))
-        mids = _interior_sums(
-            tasks.select("job_id", "a", "b", "_first", "_last"),
+        step = _interior_sums(
+            tasks.select("job_id", "a", "b", "t_m", "_first", "_last"),
             ["job_id"],
             f,
             "_first",
@@ -146,7 +149,7 @@ def adaptive_integration(
             lambda j: F.col("a") + (j * 2 + 1) * ((F.col("b") - F.col("a")) / F.lit(2 * m)),
             chunk,
         )
-        step = state.join(mids, "job_id").withColumn("t_2m", F.col("t_m") / 2 + h2 * F.col("interior")).drop("interior")
+        step = step.withColumn("t_2m", F.col("t_m") / 2 + h2 * F.col("interior")).drop("interior")
         close = F.abs(F.col("t_2m") - F.col("t_m")) <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("t_2m")))
         last_round = 2 * m >= ceiling
         step = step.withColumn("_close", close).checkpoint(eager=True)
