@@ -315,6 +315,16 @@ def journal_publication_counts(articles: DataFrame) -> DataFrame:
     return articles.groupBy("journal").agg(F.count(F.lit(1)).alias("publication_count"))
 
 
+def publications_per_country(latest: DataFrame) -> DataFrame:
+    """Articles per country of the journal (MedlineJournalInfo/Country); unknown is a group."""
+    return latest.groupBy("country").agg(F.count(F.lit(1)).alias("publication_count"))
+
+
+def rejects_per_reason(parsed: DataFrame) -> DataFrame:
+    """The load's quarantine report: refused records per input file and reason."""
+    return citation_rejects(parsed).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
 def keyword_counts_per_year(latest: DataFrame) -> DataFrame:
     """Distinct articles per (year, keyword); map-side combine absorbs very common keywords."""
     return (
@@ -457,6 +467,14 @@ def journal_publication_counts_job(spark, folder: str) -> DataFrame:
     return journal_publication_counts(extract_articles(_latest(spark, folder)))
 
 
+def publications_per_country_job(spark, folder: str) -> DataFrame:
+    return publications_per_country(_latest(spark, folder))
+
+
+def rejects_per_reason_job(spark, folder: str) -> DataFrame:
+    return rejects_per_reason(parse_citations(_records(spark, folder)))
+
+
 def keyword_counts_per_year_job(spark, folder: str) -> DataFrame:
     return keyword_counts_per_year(_latest(spark, folder))
 

@@ -56,6 +56,7 @@ def parse(file_name, record_no, xml):
     rec["month"] = _month(month_text) if rec["year"] is not None and medline_date is None else None
     rec["publisher"] = _text(get("MedlineJournalInfo/MedlineTA")) or ""
     rec["article_length"] = _text(get("Article/Pagination/MedlinePgn")) or ""
+    rec["country"] = _text(get("MedlineJournalInfo/Country"))
     alist = get("Article/AuthorList")
     rec["complete"] = alist is not None and alist.get("CompleteYN") == "Y"
     authors = alist.findall("Author") if alist is not None else []

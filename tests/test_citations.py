@@ -140,3 +140,11 @@ def test_nesting_orphans_and_ids(case):
     keys = sorted((r["pubmed_id"], i) for r in L.values() for i in range(len(r["names"])))
     assert [r.id for r in ids] == list(range(1, len(keys) + 1))
     assert [(r.pubmed_id, r.pos) for r in ids] == keys
+
+
+def test_country_counts_and_reject_report(case):
+    L = list(case["latest"].values())
+    countries = Counter(r["country"] for r in L)
+    assert rows(c.publications_per_country(case["best"])) == Counter((k, n) for k, n in countries.items())
+    report = Counter((r["file_name"], r["reason"]) for r in case["recs"] if r["reason"])
+    assert rows(c.rejects_per_reason(case["parsed"])) == Counter((f, why, n) for (f, why), n in report.items())
