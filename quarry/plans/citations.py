@@ -157,9 +157,16 @@ LATEST_COLUMNS = [
 ]
 
 
-def latest_accepted(parsed: DataFrame) -> DataFrame:
-    """Per PMID, its last accepted record by (file_name, record_no)."""
-    accepted = parsed.where(F.col("reason").isNull()).select(*LATEST_COLUMNS)
+def latest_accepted(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per PMID, its last accepted record by (file_name, record_no).
+
+    ``columns`` limits the carried fields to what the caller needs: the optimiser cannot
+    prune fields inside the aggregated row, so a narrow payload means a smaller shuffle.
+    """
+    keep = LATEST_COLUMNS if columns is None else ["pubmed_id", "file_name", "record_no"] + [
+        c for c in LATEST_COLUMNS if c in columns and c not in ("pubmed_id", "file_name", "record_no")
+    ]
+    accepted = parsed.where(F.col("reason").isNull()).select(*keep)
     return latest_per_key(accepted, ["pubmed_id"], ["file_name", "record_no"])
 
 
@@ -372,45 +379,48 @@ def orphan_author_candidates(parsed: DataFrame) -> DataFrame:
 
 
 def _records(spark, folder: str) -> DataFrame:
-    from quarry.sources.tables import read_table
+    from quarry.sources.tables import read_table, spread
+
+    return spread(read_table(spark, folder, "citation_xml"), "file_name", "record_no")
+
 
-    return read_table(spark, folder, "citation_xml")
+def _latest(spark, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return latest_accepted(parse_citations(_records(spark, folder)), columns)
 
 
-def _latest(spark, folder: str) -> DataFrame:
-    return latest_accepted(parse_citations(_records(spark, folder)))
+ARTICLE_FIELDS = ["title", "journal", "year", "month", "publisher", "article_length"]
 
 
 def extract_articles_job(spark, folder: str) -> DataFrame:
-    return extract_articles(_latest(spark, folder))
+    return extract_articles(_latest(spark, folder, ARTICLE_FIELDS))
 
 
 def extract_authors_job(spark, folder: str) -> DataFrame:
-    return extract_authors(_latest(spark, folder))
+    return extract_authors(_latest(spark, folder, ["author_names"]))
 
 
 def extract_author_labels_job(spark, folder: str) -> DataFrame:
-    return extract_author_labels(_latest(spark, folder))
+    return extract_author_labels(_latest(spark, folder, ["authors"]))
 
 
 def extract_complete_authors_job(spark, folder: str) -> DataFrame:
-    return extract_complete_authors(_latest(spark, folder))
+    return extract_complete_authors(_latest(spark, folder, ["authors", "complete_yn"]))
 
 
 def extract_keywords_job(spark, folder: str) -> DataFrame:
-    return extract_keywords(_latest(spark, folder))
+    return extract_keywords(_latest(spark, folder, ["keywords"]))
 
 
 def extract_mesh_descriptors_job(spark, folder: str) -> DataFrame:
-    return extract_mesh_descriptors(_latest(spark, folder))
+    return extract_mesh_descriptors(_latest(spark, folder, ["mesh"]))
 
 
 def extract_mesh_terms_job(spark, folder: str) -> DataFrame:
-    return extract_mesh_terms(_latest(spark, folder))
+    return extract_mesh_terms(_latest(spark, folder, ["mesh"]))
 
 
 def mesh_term_string_job(spark, folder: str) -> DataFrame:
-    return mesh_term_string(_latest(spark, folder))
+    return mesh_term_string(_latest(spark, folder, ["mesh"]))
 
 
 def citation_rejects_job(spark, folder: str) -> DataFrame:
@@ -418,57 +428,57 @@ def citation_rejects_job(spark, folder: str) -> DataFrame:
 
 
 def nest_citations_job(spark, folder: str) -> DataFrame:
-    latest = _latest(spark, folder)
+    latest = _latest(spark, folder, ARTICLE_FIELDS + ["author_names", "keywords"])
     return nest_citations(extract_articles(latest), extract_authors(latest), extract_keywords(latest))
 
 
 def authors_per_article_job(spark, folder: str) -> DataFrame:
-    return authors_per_article(extract_authors(_latest(spark, folder)))
+    return authors_per_article(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
 def avg_authors_per_article_job(spark, folder: str) -> DataFrame:
-    return avg_authors_per_article(extract_authors(_latest(spark, folder)))
+    return avg_authors_per_article(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
 def describe_authors_per_article_job(spark, folder: str) -> DataFrame:
-    return describe_authors_per_article(extract_authors(_latest(spark, folder)))
+    return describe_authors_per_article(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
 def publications_per_author_job(spark, folder: str) -> DataFrame:
-    return publications_per_author(extract_authors(_latest(spark, folder)))
+    return publications_per_author(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
 def top_author_job(spark, folder: str) -> DataFrame:
-    return top_author(extract_authors(_latest(spark, folder)))
+    return top_author(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
 def top_authors_job(spark, folder: str) -> DataFrame:
     """Who has published most: the ten names with the most author rows."""
-    return top_author(extract_authors(_latest(spark, folder)), k=10)
+    return top_author(extract_authors(_latest(spark, folder, ["author_names"])), k=10)
 
 
 def publications_per_year_job(spark, folder: str) -> DataFrame:
-    return publications_per_year(extract_articles(_latest(spark, folder)))
+    return publications_per_year(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
 
 
 def top_year_job(spark, folder: str) -> DataFrame:
-    return top_year(extract_articles(_latest(spark, folder)))
+    return top_year(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
 
 
 def top_month_job(spark, folder: str) -> DataFrame:
-    return top_month(extract_articles(_latest(spark, folder)))
+    return top_month(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
 
 
 def longest_title_job(spark, folder: str) -> DataFrame:
-    return longest_title(extract_articles(_latest(spark, folder)))
+    return longest_title(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
 
 
 def journal_publication_counts_job(spark, folder: str) -> DataFrame:
-    return journal_publication_counts(extract_articles(_latest(spark, folder)))
+    return journal_publication_counts(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
 
 
 def publications_per_country_job(spark, folder: str) -> DataFrame:
-    return publications_per_country(_latest(spark, folder))
+    return publications_per_country(_latest(spark, folder, ["country"]))
 
 
 def rejects_per_reason_job(spark, folder: str) -> DataFrame:
@@ -476,21 +486,21 @@ def rejects_per_reason_job(spark, folder: str) -> DataFrame:
 
 
 def keyword_counts_per_year_job(spark, folder: str) -> DataFrame:
-    return keyword_counts_per_year(_latest(spark, folder))
+    return keyword_counts_per_year(_latest(spark, folder, ["year", "keywords"]))
 
 
 def distinct_authors_approx_job(spark, folder: str) -> DataFrame:
-    return distinct_authors_approx(_latest(spark, folder))
+    return distinct_authors_approx(_latest(spark, folder, ["year", "author_names"]))
 
 
 def coauthor_pairs_job(spark, folder: str) -> DataFrame:
-    return coauthor_pairs(extract_authors(_latest(spark, folder)))
+    return coauthor_pairs(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
 def assign_author_ids_job(spark, folder: str) -> DataFrame:
     from quarry.operators.ordering import assign_ids
 
-    return assign_ids(extract_authors(_latest(spark, folder)), ["pubmed_id", "pos"]).select(
+    return assign_ids(extract_authors(_latest(spark, folder, ["author_names"])), ["pubmed_id", "pos"]).select(
         "id", "pubmed_id", "pos", "name"
     )
 
@@ -499,7 +509,7 @@ def find_orphan_authors_job(spark, folder: str) -> DataFrame:
     from quarry.operators.versions import find_orphans
 
     parsed = parse_citations(_records(spark, folder))
-    articles = extract_articles(latest_accepted(parsed), with_month=False)
+    articles = extract_articles(latest_accepted(parsed, ARTICLE_FIELDS), with_month=False)
     return find_orphans(orphan_author_candidates(parsed), articles, "pubmed_id").select(
         "file_name", "record_no", "pubmed_id", "pos", "name"
     )
@@ -510,7 +520,7 @@ def append_author_reload_job(spark, folder: str) -> DataFrame:
     from quarry.session import job_root
 
     path = job_root(spark, "append_author_reload", folder) + "/authors"
-    authors = extract_authors(_latest(spark, folder))
+    authors = extract_authors(_latest(spark, folder, ["author_names"]))
     authors.write.mode("overwrite").parquet(path)
     authors.write.mode("append").parquet(path)
     return spark.read.schema("pubmed_id int, pos int, name string").parquet(path)

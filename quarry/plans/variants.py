@@ -379,9 +379,9 @@ def pathogenicity_classifier(
 
 
 def _lines(spark, folder: str) -> DataFrame:
-    from quarry.sources.tables import read_table
+    from quarry.sources.tables import read_table, spread
 
-    return read_table(spark, folder, "variant_annotations")
+    return spread(read_table(spark, folder, "variant_annotations"))
 
 
 def _catalog(spark, folder: str) -> DataFrame:
