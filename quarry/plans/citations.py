@@ -173,9 +173,16 @@ def latest_accepted(parsed: DataFrame, columns: list[str] | None = None) -> Data
 # Projections of the latest record per PMID ------------------------------------------------
 
 
-def extract_articles(latest: DataFrame, with_month: bool = True) -> DataFrame:
-    """Article fields: pubmed_id, title, journal, year, publisher, article_length[, month]."""
-    return latest.select(*ARTICLE_COLUMNS, *(["month"] if with_month else []))
+def extract_articles(latest: DataFrame, with_month: bool = True, publisher: str = "MedlineTA") -> DataFrame:
+    """Article fields: pubmed_id, title, journal, year, publisher, article_length[, month].
+
+    ``publisher`` is the journal's abbreviation (``'MedlineTA'``) or, with ``'Country'``,
+    the journal's country ('' when absent).
+    """
+    cols = [F.col(c) for c in ARTICLE_COLUMNS]
+    if publisher == "Country":
+        cols[ARTICLE_COLUMNS.index("publisher")] = F.coalesce(F.col("country"), F.lit("")).alias("publisher")
+    return latest.select(*cols, *([F.col("month")] if with_month else []))
 
 
 def extract_authors(latest: DataFrame) -> DataFrame:

@@ -19,12 +19,28 @@ SERIES_SCHEMA = (
 )
 
 
-def parse_timing_log(lines: DataFrame) -> DataFrame:
+# A launcher message that marks the next timing line as a failed run.
+FAILED_RUN = "Command exited with non-zero status"
+
+
+def parse_timing_log(lines: DataFrame, drop_failed: bool = False) -> DataFrame:
     """Tagged timing lines anywhere in a line: (log_name, line_no, workers, seconds).
 
     The first match in a line counts; elapsed text with more than one colon, and lines
-    without a match, are skipped.  Failed runs are kept.
+    without a match, are skipped.  Failed runs are kept unless ``drop_failed`` is set, which
+    skips a timing line that directly follows a non-zero exit message in its log (an
+    equi-join on (log, line number - 1), so no log has to sit in one task).
     """
+    parsed = _tagged_lines(lines)
+    if not drop_failed:
+        return parsed
+    failed = lines.where(F.col("line").contains(FAILED_RUN)).select(
+        "log_name", (F.col("line_no") + 1).alias("line_no")
+    )
+    return parsed.join(failed.distinct(), ["log_name", "line_no"], "left_anti")
+
+
+def _tagged_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line").rlike(TAGGED_TIMING))
         .select(

@@ -64,3 +64,33 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, quo
 def convert_tsv_to_csv(spark: SparkSession, src: str, dst: str) -> None:
     """Rewrite a tab-separated file with a header as CSV with a header."""
     write_csv(scan_tsv(spark, src), dst)
+
+
+def scan_tsv_gzip(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A gzip-compressed tab-separated file (the ``.gz`` suffix picks the codec).
+
+    Gzip does not split, so one task reads the file; the rows are then dealt over all cores
+    so the work after the read runs in parallel.
+    """
+    df = scan_tsv(spark, path, schema)
+    return df.repartition(spark.sparkContext.defaultParallelism)
+
+
+def scan_csv_preamble(spark: SparkSession, path: str, columns: Sequence[str], skip: int = 1) -> DataFrame:
+    """CSV files that start with ``skip`` title lines before the header line.
+
+    Lines are numbered per file in file order, the title and header lines dropped, and the
+    rest parsed with RFC 4180 quoting into text ``columns``; blank lines are skipped and
+    missing trailing fields are NULL.
+    """
+    from pyspark.sql import functions as F
+
+    from quarry.sources.text import scan_text_files
+
+    lines = scan_text_files(spark, path)
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    body = lines.where((F.col("line_no") > skip + 1) & (F.trim("line") != ""))
+    parsed = body.select(
+        "file_name", "line_no", F.from_csv("line", schema, {"quote": '"', "escape": '"'}).alias("r")
+    )
+    return parsed.select("file_name", "line_no", *[F.col("r")[c].alias(c) for c in columns])

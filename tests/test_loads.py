@@ -233,3 +233,34 @@ def test_area_edge_cases(spark):
     )
     got = {r.series_id: (r.points, r.area) for r in integ.area_under_series(pts, pieces=3).collect()}
     assert got == {1: (3, 0.5 * (1 + 3) + 0.5 * (3 + 3)), 2: (1, 0.0)}
+
+
+def test_drop_failed_runs(spark):
+    # Made-up log lines for the test.
+    rows = [
+        ("a.log", 1, "1,10.0,0.1,0:10.00"),
+        ("a.log", 2, "2,Command exited with non-zero status 1"),
+        ("a.log", 3, "2,0.01,0.00,0:00.03"),
+        ("a.log", 4, "2,9.0,0.1,0:05.00"),
+    ]
+    lines = spark.createDataFrame(rows, "log_name string, line_no int, line string")
+    assert sorted(r.line_no for r in tm.parse_timing_log(lines).collect()) == [1, 3, 4]
+    assert sorted(r.line_no for r in tm.parse_timing_log(lines, drop_failed=True).collect()) == [1, 4]
+
+
+def test_csv_with_title_line(spark, tmp_path):
+    from quarry.sources.delimited import scan_csv_preamble
+
+    # Made-up recall file for the test.
+    (tmp_path / "r.csv").write_text('Summary,,\nA,B,C\n"x, y",1,\n\n"q ""z""",2,3\n', encoding="utf-8")
+    got = [tuple(r) for r in scan_csv_preamble(spark, str(tmp_path), ["A", "B", "C"]).orderBy("line_no").collect()]
+    assert got == [("r.csv", 3, "x, y", "1", None), ("r.csv", 5, 'q "z"', "2", "3")]
+
+
+def test_split_rejects_keeps_every_row(spark):
+    from quarry.operators.columns import split_rejects
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "toolong"), (None, "b")], "k int, v string")
+    good, bad = split_rejects(df, [("no_key", F.col("k").isNull()), ("too_long", F.length("v") > 3)])
+    assert sorted(tuple(r) for r in good.collect()) == [(1, "a"), (2, None)]
+    assert sorted(((r.k, r.reason) for r in bad.collect()), key=str) == [(3, "too_long"), (None, "no_key")]
