@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import is_ascii_digits, month_number, strip_inline_tags_in, strip_ws
 from quarry.operators.versions import latest_per_key
-from quarry.sources.xml import parse_xml
+from quarry.sources.xml import with_parsed_xml
 
 # Only the paths the jobs read; everything else in a record is skipped by the parser.
 CITATION_SCHEMA = """
@@ -69,10 +69,13 @@ def parse_citations(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     ``author_names`` (kept 'Last Fore' names), ``keywords``, ``mesh`` and ``reason``
     ('malformed', 'bad_key', 'too_long' or NULL when accepted).
     """
-    raw = F.col(xml_col)
-    parsed = parse_xml(strip_inline_tags_in(raw, "ArticleTitle"), CITATION_SCHEMA)
     others = [c for c in records.columns if c != xml_col]
-    r = records.select(*others, raw.alias("_raw"), parsed.alias("_r"))
+    r = with_parsed_xml(
+        records.select(*others, F.col(xml_col).alias("_raw")),
+        strip_inline_tags_in(F.col("_raw"), "ArticleTitle"),
+        CITATION_SCHEMA,
+        "_r",
+    )
 
     mc = F.col("_r.MedlineCitation")
     art = mc["Article"]
@@ -595,8 +598,11 @@ def scan_citation_files(spark, paths) -> DataFrame:
     from quarry.sources.xml import scan_xml_records
 
     records = number_in_file_order(scan_xml_records(spark, paths, "PubmedArticle"), out="record_no")
-    r = records.select(
-        "file_name", "record_no", parse_xml(strip_inline_tags_in(F.col("xml"), "ArticleTitle"), FILE_SCAN_SCHEMA).alias("r")
+    r = with_parsed_xml(
+        records.select("file_name", "record_no", "xml"),
+        strip_inline_tags_in(F.col("xml"), "ArticleTitle"),
+        FILE_SCAN_SCHEMA,
+        "r",
     )
     mc = F.col("r.MedlineCitation")
     return r.select(

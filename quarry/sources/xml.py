@@ -26,6 +26,18 @@ def parse_xml(xml: Column, schema: str, options: dict | None = None) -> Column:
     return F.from_xml(xml, schema, {**XML_PARSE_OPTIONS, **(options or {})})
 
 
+def with_parsed_xml(df: DataFrame, xml: Column, schema: str, out: str, options: dict | None = None) -> DataFrame:
+    """Add ``out``: ``xml`` parsed once per row into a struct of ``schema``.
+
+    Filters on fields of the parsed record would otherwise be pushed below the parse, with
+    the parse expression copied into every field reference, so each record would be parsed
+    many times.  Emitting the row through a one-element generator keeps the parse in one
+    place; the rows are unchanged.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns], parse_xml(xml, schema, options).alias(out))
+    return df.select(F.inline(F.array(row)))
+
+
 def scan_xml_records(spark: SparkSession, paths: str | Sequence[str], row_tag: str) -> DataFrame:
     """Split XML files into one row per ``row_tag`` element, as raw text, in parallel.
 

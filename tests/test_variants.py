@@ -48,8 +48,9 @@ def test_catalog_jobs(spark, sf):
     catalog = read_table(spark, folder, "predictor_catalog")
     assert_same_rows(v.count_catalog_predictors(catalog), folder, vsql.COUNT_CATALOG_PREDICTORS_SQL)
     picked = v.select_catalog_predictors(lines, catalog)
+    rows = catalog.toPandas()
     in_file_order = [
-        r._c0 for r in catalog.toPandas().itertuples() if r._c2 == "true" and r._c0 in lines.columns
+        name for name, flag in zip(rows["_c0"], rows["_c2"]) if flag == "true" and name in lines.columns
     ]
     assert picked.columns == in_file_order
     assert sorted(picked.columns) == sorted(vsql.PRED_COLUMNS)
