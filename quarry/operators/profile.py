@@ -1,8 +1,11 @@
 """Column profiles computed in one pass over a table.
 
-Each operator builds one aggregate with a few expressions per column (a single scan, with
-partial aggregation in every task) and then turns the one wide result row into one row per
-column.  The result is as long as the table is wide, never as long as the table.
+The profiled columns are unpivoted into (column, cell) rows and aggregated per column.  The
+few expressions per column then compile to one small aggregate that every task combines
+map-side, so each task ships one row per column to the shuffle and the result is as long as
+the table is wide, never as long as the table.  (One aggregate with a few expressions for
+every column gives the same answer, but its generated code grows with the width and takes
+longer to compile than a small table takes to scan.)
 """
 
 from __future__ import annotations
@@ -15,17 +18,33 @@ from pyspark.sql import functions as F
 from quarry.functions.text import col_ref
 
 
-def _per_column(df: DataFrame, cols: Sequence[str], stats: dict[str, Callable[[Column], Column]]) -> DataFrame:
+def _cells(position: int, name: str, cell: Column) -> Column:
+    return F.struct(F.lit(position).alias("position"), F.lit(name).alias("column_name"), cell.alias("cell"))
+
+
+def _per_column(
+    df: DataFrame,
+    cols: Sequence[str],
+    value: Callable[[Column], Column],
+    stats: dict[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """One row per column of ``cols`` (in their order): ``column_name`` and each of ``stats``
+    applied to ``value(cell)`` over the column's cells."""
     cols = list(cols)
-    aggs = [fn(col_ref(c)).alias(f"{i}__{name}") for i, c in enumerate(cols) for name, fn in stats.items()]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), *[F.col(f"{i}__{name}").alias(name) for name in stats])
-            for i, c in enumerate(cols)
-        ]
+    long = df.select(F.inline(F.array(*[_cells(i, c, col_ref(c)) for i, c in enumerate(cols)])))
+    # One NULL cell per column, so that every column gets its row even when the table is empty;
+    # a NULL cell changes none of the statistics.
+    cell_type = long.schema["cell"].dataType
+    empty = df.sparkSession.range(1).select(
+        F.inline(F.array(*[_cells(i, c, F.lit(None).cast(cell_type)) for i, c in enumerate(cols)]))
+    )
+    values = long.unionByName(empty).select("position", "column_name", value(F.col("cell")).alias("_v"))
+    return (
+        values.groupBy("position", "column_name")
+        .agg(*[fn(F.col("_v")).alias(name) for name, fn in stats.items()])
+        .orderBy("position")
+        .drop("position")
     )
-    return wide.select(F.inline(rows))
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str], value: Callable[[Column], Column]) -> DataFrame:
@@ -33,19 +52,14 @@ def describe_columns(df: DataFrame, cols: Sequence[str], value: Callable[[Column
     return _per_column(
         df,
         cols,
-        {
-            "n": lambda c: F.count(value(c)),
-            "mean": lambda c: F.avg(value(c)),
-            "stddev": lambda c: F.stddev_samp(value(c)),
-            "min": lambda c: F.min(value(c)),
-            "max": lambda c: F.max(value(c)),
-        },
+        value,
+        {"n": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max},
     )
 
 
 def count_matching(df: DataFrame, cols: Sequence[str], predicate: Callable[[Column], Column], out: str) -> DataFrame:
     """Per column: the number of cells for which ``predicate(cell)`` is true (zeros kept)."""
-    return _per_column(df, cols, {out: lambda c: F.count_if(F.coalesce(predicate(c), F.lit(False)))})
+    return _per_column(df, cols, lambda c: F.coalesce(predicate(c), F.lit(False)), {out: F.count_if})
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str], sentinel: str = ".") -> DataFrame:

@@ -92,6 +92,15 @@ def test_describe_zero_count_column(spark):
     assert d["a_rankscore"].n == 0 and d["a_rankscore"].mean is None and d["a_rankscore"].stddev is None
 
 
+def test_profiles_of_an_empty_table_keep_every_column(spark):
+    df = _lines(spark, [])
+    described = v.describe_rankscores(df).collect()
+    assert [r.column_name for r in described] == ["a_rankscore", "b_rankscore"]
+    assert all(r.n == 0 and r.mean is None and r.max is None for r in described)
+    assert {r.column_name: r.missing_count for r in v.pred_missing_counts(df).collect()} == {"x_pred": 0, "y_pred": 0}
+    assert [r.column_name for r in v.silent_predictors(df).collect()] == ["x_pred", "y_pred"]
+
+
 def test_approx_median_within_rank_tolerance(spark):
     folder = data_dir("sf0.01")
     lines = read_table(spark, folder, "variant_annotations")
