@@ -361,17 +361,30 @@ def pathogenicity_classifier(
 
     Features are the rank scores (missing as 0) plus one missing flag per score.  Training is
     Spark ML's distributed optimiser; scoring is a projection.
+
+    The optimiser passes over the training rows once per iteration, so the labelled lines are
+    parsed once and written to the shared checkpoint folder first.  The rebalance before that
+    write lets adaptive execution cut them into partitions of the advisory size: each pass is
+    then as many tasks as the labelled data needs, however many files the lines came from.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    from quarry.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     data = labelled_lines(df, holdout)
     feature_cols = [c for c in data.columns if c[0] in "fm" and c[1:].isdigit()]
-    assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(data)
-    train = assembled.where(~F.col("held_out"))
+    assembled = (
+        VectorAssembler(inputCols=feature_cols, outputCol="features")
+        .transform(data)
+        .select(*[col_ref(c) for c in LOCUS], "label", "held_out", "features")
+    )
+    staged = assembled.hint("rebalance").checkpoint(eager=True)
+    train = staged.where(~F.col("held_out"))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg).fit(train)
-    scored = model.transform(assembled.where(F.col("held_out")))
+    scored = model.transform(staged.where(F.col("held_out")))
     return scored.select(*LOCUS, "label", vector_to_array("probability")[1].alias("p_pathogenic"))
 
 
