@@ -5,7 +5,7 @@ Each job row (a, b, n) asks for the trapezoid value
     h * (f(a)/2 + sum_{i=1}^{n-1} f(a + i*h) + f(b)/2),   h = (b - a) / n
 
 with exactly n steps.  Interior points are cut into chunks of at most ``chunk`` points; the
-chunks are spread over tasks (a job with 10^8 steps becomes a hundred tasks' worth of work),
+chunks are spread over tasks (a job with 10^8 steps becomes about 1,500 chunks),
 each chunk's points are generated and summed inside generated code, and the partial sums are
 combined per job.  The integrand is any ``Column -> Column`` function, cosine by default.
 """
@@ -22,7 +22,7 @@ from quarry.session import checkpoint_root
 Integrand = Callable[[Column], Column]
 
 DEFAULT_STEPS = 256
-CHUNK = 1 << 20
+CHUNK = 1 << 16
 # Step counts of the convergence sweep.
 SWEEP_STEPS = [10, 100, 1000, 10_000, 100_000, 1_000_000]
 # Adaptive doubling: first step count, relative tolerance and the step-count ceiling.
@@ -37,9 +37,9 @@ def _interior_sums(
     """Sum f(x(i)) for i = first..last (inclusive) per ``key`` row of ``tasks``, in chunks.
 
     Returns every column of ``tasks`` plus ``interior`` (0.0 when the range is empty).  The
-    other columns ride along through the aggregate, so no join back to ``tasks`` is needed.
+    aggregate over the points keeps nothing but the running sum per key; the other columns
+    are joined back afterwards, one row per key on each side.
     """
-    carried = [c for c in tasks.columns if c not in key]
     count = F.greatest(F.col(last) - F.col(first) + 1, F.lit(0))
     n_chunks = F.greatest(F.ceil(count / F.lit(chunk)).cast("bigint"), F.lit(1).cast("bigint"))
     chunks = tasks.select(*tasks.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("_chunk"))
@@ -50,10 +50,8 @@ def _interior_sums(
     hi = F.least(lo + chunk - 1, F.col(last))
     ids = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
     points = chunks.select(*tasks.columns, F.explode_outer(ids).alias("_i"))
-    return points.groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in carried],
-        F.coalesce(F.sum(f(x(F.col("_i")))), F.lit(0.0)).alias("interior"),
-    )
+    sums = points.groupBy(*key).agg(F.coalesce(F.sum(f(x(F.col("_i")))), F.lit(0.0)).alias("interior"))
+    return tasks.join(sums, key)
 
 
 def trapezoid(
