@@ -360,17 +360,35 @@ def distinct_authors_approx(latest: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def coauthor_pairs(authors: DataFrame) -> DataFrame:
+# Names per piece when one article's pairs are cut into several join tasks.
+PAIR_PIECE_NAMES = 2048
+
+
+def coauthor_pairs(authors: DataFrame, piece_names: int = PAIR_PIECE_NAMES) -> DataFrame:
     """Articles shared by each unordered pair of different names (author_a < author_b).
 
     Distinct names per article are self-joined on the article key, which is the only way to
     list the pairs the answer consists of; the pair counts are then combined map-side.
+
+    An article with n names yields n^2/2 pairs from one join key.  So that such an article
+    is not one task, its names on the left side are dealt into ceil(n / piece_names) pieces by
+    a hash of the name, and the right side is repeated once per piece; the join key is
+    (article, piece).  Ordinary articles have one piece and are joined as they are; a large
+    one is repeated n / piece_names times, which is small next to the n^2/2 pairs it yields.
     """
     names = authors.select("pubmed_id", "name").distinct()
-    a = names.select("pubmed_id", F.col("name").alias("author_a"))
-    b = names.select("pubmed_id", F.col("name").alias("author_b"))
+    sizes = names.groupBy("pubmed_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(piece_names)).cast("int").alias("_pieces")
+    )
+    sized = names.join(sizes, "pubmed_id")
+    a = sized.select(
+        "pubmed_id", F.pmod(F.xxhash64("name"), F.col("_pieces")).cast("int").alias("_piece"), F.col("name").alias("author_a")
+    )
+    b = sized.select(
+        "pubmed_id", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"), F.col("name").alias("author_b")
+    )
     return (
-        a.join(b, "pubmed_id")
+        a.join(b, ["pubmed_id", "_piece"])
         .where(F.col("author_a") < F.col("author_b"))
         .groupBy("author_a", "author_b")
         .agg(F.count(F.lit(1)).alias("shared_articles"))

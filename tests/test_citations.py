@@ -108,7 +108,11 @@ def test_pairs_years_and_distinct_counts(case):
         for i, a in enumerate(names):
             for b in names[i + 1:]:
                 pairs[(a, b)] += 1
-    assert rows(c.coauthor_pairs(c.extract_authors(case["best"]))) == Counter((a, b, n) for (a, b), n in pairs.items())
+    expected = Counter((a, b, n) for (a, b), n in pairs.items())
+    authors = c.extract_authors(case["best"])
+    assert rows(c.coauthor_pairs(authors)) == expected
+    # Two names per piece: every article with three or more names is split over several join keys.
+    assert rows(c.coauthor_pairs(authors, piece_names=2)) == expected
     kw = Counter((r["year"], k) for r in L for k in set(r["keywords"]))
     assert rows(c.keyword_counts_per_year(case["best"])) == Counter((y, k, n) for (y, k), n in kw.items())
     exact = {}
