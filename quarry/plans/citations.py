@@ -395,6 +395,22 @@ def coauthor_pairs(authors: DataFrame, piece_names: int = PAIR_PIECE_NAMES) -> D
     )
 
 
+def author_career_span(latest: DataFrame) -> DataFrame:
+    """Per author name: ``first_year`` and ``last_year`` of publication and ``articles``, the
+    number of distinct articles listing the name.
+
+    Each article's names are made distinct inside its row, so no separate distinct pass is
+    needed, and the counts and extremes are combined map-side: a very common name is one
+    partial row per task.  Unknown years do not move the span (NULL when none is known).
+    """
+    names = latest.select("year", F.explode(F.array_distinct("author_names")).alias("name"))
+    return names.groupBy("name").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("articles"),
+    )
+
+
 def orphan_author_candidates(parsed: DataFrame) -> DataFrame:
     """Author rows of every well-formed record with an all-digit PMID, every version, before
     length checks, with the record's file_name and record_no."""
@@ -525,6 +541,10 @@ def coauthor_pairs_job(spark, folder: str) -> DataFrame:
     return coauthor_pairs(extract_authors(_latest(spark, folder, ["author_names"])))
 
 
+def author_career_span_job(spark, folder: str) -> DataFrame:
+    return author_career_span(_latest(spark, folder, ["author_names", "year"]))
+
+
 def assign_author_ids_job(spark, folder: str) -> DataFrame:
     from quarry.operators.ordering import assign_ids
 

@@ -78,6 +78,19 @@ def max_recall_weight(recalls: DataFrame) -> DataFrame:
     return recalls.agg(F.max("Pounds_Recalled").alias("max_pounds_recalled"))
 
 
+def recall_weight_by_class_year(recalls: DataFrame) -> DataFrame:
+    """Per recall class and year of the recall date: number of recalls, total and largest
+    weight recalled.  The year is the four digits that end the date text ('Aug 8, 2000');
+    a date without them gives a NULL year, which is a group of its own."""
+    digits = F.regexp_extract(F.col("Recall_Date"), r"([0-9]{4})\s*$", 1)
+    year = F.when(digits != "", digits.cast("int"))
+    return recalls.groupBy(F.col("Recall_Class"), year.alias("year")).agg(
+        F.count(F.lit(1)).alias("recalls"),
+        F.sum("Pounds_Recalled").alias("total_pounds"),
+        F.max("Pounds_Recalled").alias("max_pounds"),
+    )
+
+
 # Jobs over a folder of input tables ------------------------------------------------------------
 
 
@@ -95,3 +108,7 @@ def load_recalls_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_recall_weight_job(spark: SparkSession, folder: str) -> DataFrame:
     return max_recall_weight(latest_recalls(_lines(spark, folder)))
+
+
+def recall_weight_by_class_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return recall_weight_by_class_year(latest_recalls(_lines(spark, folder)))

@@ -161,3 +161,18 @@ SELECT chr, {_whole("pos_1_based")} AS pos, ref, alt,
        CASE WHEN codonpos IS NULL OR codonpos = '.' THEN NULL ELSE string_split(codonpos, ';') END AS codonpos
 FROM variant_annotations
 """
+
+GENE_PATHOGENIC_SHARE_SQL = """
+WITH labelled AS (
+    SELECT CASE
+               WHEN clinvar_clnsig IN ('Pathogenic', 'Likely_pathogenic', 'Pathogenic/Likely_pathogenic') THEN 1
+               WHEN clinvar_clnsig IN ('Benign', 'Likely_benign', 'Benign/Likely_benign') THEN 0
+           END AS label,
+           list_distinct(list_filter(string_split(genename, ';'), lambda g: g <> '.' AND g <> '')) AS genes
+    FROM variant_annotations
+)
+SELECT gene, count(*) AS labelled_lines, CAST(sum(label) AS BIGINT) AS pathogenic_lines,
+       sum(label) / count(*) AS pathogenic_share
+FROM (SELECT label, unnest(genes) AS gene FROM labelled WHERE label IS NOT NULL)
+GROUP BY gene
+"""

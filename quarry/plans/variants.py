@@ -338,12 +338,35 @@ def held_out(rule: str = "locus_hash", folds: int = 5) -> Column:
     return F.pmod(F.xxhash64(*[col_ref(c) for c in LOCUS]), F.lit(folds)) == 0
 
 
-def labelled_lines(df: DataFrame, holdout: str = "locus_hash") -> DataFrame:
-    """Lines with a clinical label, their rank scores as numbers and missing-score flags."""
-    ranks = rankscore_columns(df)
+def clinical_label() -> Column:
+    """1 for a pathogenic clinical significance, 0 for a benign one, NULL otherwise."""
     label = F.lit(None).cast("int")
     for text, value in CLINICAL_LABELS.items():
         label = F.when(col_ref("clinvar_clnsig") == text, F.lit(value)).otherwise(label)
+    return label
+
+
+def gene_pathogenic_share(df: DataFrame) -> DataFrame:
+    """Per gene: ``labelled_lines`` (lines with a clinical label), ``pathogenic_lines`` and
+    ``pathogenic_share`` (their ratio).
+
+    A line annotated to several genes ('A;B') counts once for each distinct gene; '.' and
+    empty pieces name no gene.  The counts are combined map-side, so a gene with a great
+    many lines is one partial row per task.
+    """
+    genes = F.array_distinct(F.filter(F.split(col_ref("genename"), ";"), lambda g: (g != ".") & (g != "")))
+    labelled = df.select(clinical_label().alias("label"), genes.alias("_genes")).where(F.col("label").isNotNull())
+    per_gene = labelled.select("label", F.explode("_genes").alias("gene")).groupBy("gene").agg(
+        F.count(F.lit(1)).alias("labelled_lines"),
+        F.sum("label").cast("bigint").alias("pathogenic_lines"),
+    )
+    return per_gene.withColumn("pathogenic_share", F.col("pathogenic_lines") / F.col("labelled_lines"))
+
+
+def labelled_lines(df: DataFrame, holdout: str = "locus_hash") -> DataFrame:
+    """Lines with a clinical label, their rank scores as numbers and missing-score flags."""
+    ranks = rankscore_columns(df)
+    label = clinical_label()
     feats = []
     for i, c in enumerate(ranks):
         v = number_or_null(col_ref(c))
@@ -439,6 +462,10 @@ def pathogenicity_classifier_job(spark, folder: str) -> DataFrame:
     return pathogenicity_classifier(_lines(spark, folder))
 
 
+def gene_pathogenic_share_job(spark, folder: str) -> DataFrame:
+    return gene_pathogenic_share(_lines(spark, folder))
+
+
 def sift_score_stats_job(spark, folder: str) -> DataFrame:
     return sift_score_stats(_lines(spark, folder))
 

@@ -113,6 +113,15 @@ def test_pairs_years_and_distinct_counts(case):
     assert rows(c.coauthor_pairs(authors)) == expected
     # Two names per piece: every article with three or more names is split over several join keys.
     assert rows(c.coauthor_pairs(authors, piece_names=2)) == expected
+    spans = {}
+    for r in L:
+        for name in set(r["names"]):
+            first, last, n = spans.get(name, (None, None, 0))
+            if r["year"] is not None:
+                first = r["year"] if first is None else min(first, r["year"])
+                last = r["year"] if last is None else max(last, r["year"])
+            spans[name] = (first, last, n + 1)
+    assert rows(c.author_career_span(case["best"])) == Counter((k, *v) for k, v in spans.items())
     kw = Counter((r["year"], k) for r in L for k in set(r["keywords"]))
     assert rows(c.keyword_counts_per_year(case["best"])) == Counter((y, k, n) for (y, k), n in kw.items())
     exact = {}

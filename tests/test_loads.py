@@ -4,6 +4,7 @@ edge cases on rows built here."""
 import csv
 import math
 import os
+import re
 import uuid
 
 import pytest
@@ -102,6 +103,21 @@ def test_recalls_against_csv_module(spark, sf):
     assert {r.Recall_Number: tuple(r) for r in again.collect()} == expected
     weights = [w[5] for w in expected.values() if w[5] is not None]
     assert rc.max_recall_weight(loaded).first()[0] == max(weights)
+    groups = {}
+    for number, date, klass, _, _, weight in expected.values():
+        m = re.search(r"([0-9]{4})\s*$", date or "")
+        key = (klass, int(m.group(1)) if m else None)
+        groups.setdefault(key, []).append(weight)
+    by_class_year = {
+        key: (len(ws), sum(w for w in ws if w is not None) if any(w is not None for w in ws) else None, max((w for w in ws if w is not None), default=None))
+        for key, ws in groups.items()
+    }
+    got_groups = {(r.Recall_Class, r.year): r for r in rc.recall_weight_by_class_year(loaded).collect()}
+    assert set(got_groups) == set(by_class_year)
+    for key, (n, total, top) in by_class_year.items():
+        r = got_groups[key]
+        assert r.recalls == n and r.max_pounds == top
+        assert (r.total_pounds is None and total is None) or r.total_pounds == pytest.approx(total)
 
 
 def test_recall_parsing_edge_cases(spark):

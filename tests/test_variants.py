@@ -31,6 +31,7 @@ CASES = [
     (v.pred_missing_counts, vsql.PRED_MISSING_COUNTS_SQL),
     (v.silent_predictors, vsql.SILENT_PREDICTORS_SQL),
     (v.clean_variants, vsql.LOAD_VARIANT_ANNOTATIONS_SQL),
+    (v.gene_pathogenic_share, vsql.GENE_PATHOGENIC_SHARE_SQL),
 ]
 
 
@@ -86,6 +87,20 @@ def test_edge_cases(spark):
     assert described["b_rankscore"].n == 2 and described["b_rankscore"].max == 1.0
 
 
+def test_gene_share_splits_multi_gene_cells(spark):
+    cols = "chr string, pos_1_based string, ref string, alt string, genename string, clinvar_clnsig string"
+    rows = [
+        ("1", "1", "A", "C", "G1;G2;G1", "Pathogenic"),
+        ("1", "2", "A", "C", "G1", "Benign"),
+        ("1", "3", "A", "C", ".", "Pathogenic"),
+        ("1", "4", "A", "C", None, "Likely_benign"),
+        ("1", "5", "A", "C", "G2", "Uncertain_significance"),
+        ("1", "6", "A", "C", "G2;.", "Likely_pathogenic"),
+    ]
+    got = {r.gene: tuple(r)[1:] for r in v.gene_pathogenic_share(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {"G1": (2, 1, 0.5), "G2": (2, 2, 1.0)}
+
+
 def test_describe_zero_count_column(spark):
     df = _lines(spark, [("1", "1", "A", "C", "1", ".", ".", ".", ".", ".")])
     d = {r.column_name: r for r in v.describe_rankscores(df).collect()}
