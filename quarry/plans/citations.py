@@ -364,6 +364,43 @@ def distinct_authors_approx(latest: DataFrame, rsd: float = 0.01) -> DataFrame:
 PAIR_PIECE_NAMES = 2048
 
 
+def _count_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Join (pubmed_id, _piece, author_a) with (pubmed_id, _piece, author_b) and count the
+    articles of every pair with author_a < author_b."""
+    return (
+        a.join(b, ["pubmed_id", "_piece"])
+        .where(F.col("author_a") < F.col("author_b"))
+        .groupBy("author_a", "author_b")
+        .agg(F.count(F.lit(1)).alias("shared_articles"))
+    )
+
+
+def _pairs_of_pieces(names: DataFrame) -> DataFrame:
+    """Pair counts from (pubmed_id, _names, _pieces) rows: distinct names of one article and
+    the number of pieces its pairs are cut into."""
+    a = names.select(
+        "pubmed_id", "_pieces", F.explode("_names").alias("author_a")
+    ).select("pubmed_id", F.pmod(F.xxhash64("author_a"), F.col("_pieces")).cast("int").alias("_piece"), "author_a")
+    b = names.select(
+        "pubmed_id", "_names", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece")
+    ).select("pubmed_id", "_piece", F.explode("_names").alias("author_b"))
+    return _count_pairs(a, b)
+
+
+def coauthor_pairs_of_lists(latest: DataFrame, piece_names: int = PAIR_PIECE_NAMES) -> DataFrame:
+    """``coauthor_pairs`` from one row per article with its ``author_names`` list.
+
+    The distinct names and the number of pieces come from the row itself, so the only
+    shuffles are the pair join and the pair count.
+    """
+    names = latest.select("pubmed_id", F.array_distinct("author_names").alias("_names"))
+    return _pairs_of_pieces(
+        names.select(
+            "pubmed_id", "_names", F.greatest(F.ceil(F.size("_names") / F.lit(piece_names)), F.lit(1)).cast("int").alias("_pieces")
+        )
+    )
+
+
 def coauthor_pairs(authors: DataFrame, piece_names: int = PAIR_PIECE_NAMES) -> DataFrame:
     """Articles shared by each unordered pair of different names (author_a < author_b).
 
@@ -387,12 +424,7 @@ def coauthor_pairs(authors: DataFrame, piece_names: int = PAIR_PIECE_NAMES) -> D
     b = sized.select(
         "pubmed_id", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"), F.col("name").alias("author_b")
     )
-    return (
-        a.join(b, ["pubmed_id", "_piece"])
-        .where(F.col("author_a") < F.col("author_b"))
-        .groupBy("author_a", "author_b")
-        .agg(F.count(F.lit(1)).alias("shared_articles"))
-    )
+    return _count_pairs(a, b)
 
 
 def author_career_span(latest: DataFrame) -> DataFrame:
@@ -538,7 +570,7 @@ def distinct_authors_approx_job(spark, folder: str) -> DataFrame:
 
 
 def coauthor_pairs_job(spark, folder: str) -> DataFrame:
-    return coauthor_pairs(extract_authors(_latest(spark, folder, ["author_names"])))
+    return coauthor_pairs_of_lists(_latest(spark, folder, ["author_names"]))
 
 
 def author_career_span_job(spark, folder: str) -> DataFrame:

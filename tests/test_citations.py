@@ -113,6 +113,8 @@ def test_pairs_years_and_distinct_counts(case):
     assert rows(c.coauthor_pairs(authors)) == expected
     # Two names per piece: every article with three or more names is split over several join keys.
     assert rows(c.coauthor_pairs(authors, piece_names=2)) == expected
+    assert rows(c.coauthor_pairs_of_lists(case["best"])) == expected
+    assert rows(c.coauthor_pairs_of_lists(case["best"], piece_names=2)) == expected
     spans = {}
     for r in L:
         for name in set(r["names"]):
