@@ -190,6 +190,23 @@ def test_integration_against_sql(spark):
     assert_same_rows(integ.convergence_sweep(jobs), folder, isql.CONVERGENCE_SWEEP_SQL, digits=9)
 
 
+def test_integration_does_not_depend_on_parallelism(spark):
+    jobs = read_table(spark, data_dir("sf0.01"), "integration_jobs")
+    base = {r.job_id: r.integral for r in integ.integrate(jobs).collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        other = {r.job_id: r.integral for r in integ.integrate(jobs, chunk=4096).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(other) == set(base)
+    for job_id, value in base.items():
+        if value is None:
+            assert other[job_id] is None
+        else:
+            assert other[job_id] == pytest.approx(value, rel=1e-6, abs=1e-9)
+
+
 def test_integration_edge_cases_and_error_law(spark):
     jobs = spark.createDataFrame(
         [(1, 0.0, 1.0, None), (2, 1.0, 1.0, 10), (3, 2.0, 1.0, 100), (4, 0.0, None, 10), (5, 0.0, 1.0, 0),
