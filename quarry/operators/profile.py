@@ -29,7 +29,8 @@ def _per_column(
     stats: dict[str, Callable[[Column], Column]],
 ) -> DataFrame:
     """One row per column of ``cols`` (in their order): ``column_name`` and each of ``stats``
-    applied to ``value(cell)`` over the column's cells."""
+    applied to ``value(cell)`` over the column's cells.  The columns are unpivoted into one
+    ``cell`` column, so they must share a type (or one that Spark can widen them to)."""
     cols = list(cols)
     long = df.select(F.inline(F.array(*[_cells(i, c, col_ref(c)) for i, c in enumerate(cols)])))
     # One NULL cell per column, so that every column gets its row even when the table is empty;
