@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once in a task; a longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
+#: Rows handled at once at most.
+SLICE_ROWS = 4096
 
 
 @dataclass
@@ -23,11 +26,12 @@ class Words:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``SLICE_BYTES`` of text, to bound a task's memory."""
+    """Cut batches into runs of at most ``SLICE_ROWS`` rows and about ``SLICE_BYTES`` of text, to bound a
+    task's memory."""
     for batch in batches:
         if batch.num_rows:
             size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-            part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+            part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES * batch.num_rows + np.arange(len(size)) // SLICE_ROWS
             edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(size)]
             for a, b in zip(edges, edges[1:], strict=False):
                 yield batch.slice(a, b - a)
@@ -47,3 +51,21 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
         full = code != distinct.index("")
         text, code = text[full], code[full]
     return Words(text, code, distinct)
+
+
+def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Regroup sorted batches so that rows with equal integer ``keys`` stay together: rows, and where each
+    run of equal keys begins (one entry more than runs). Holds one batch and the run that crosses its end."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches() if held else []
+        if rows:
+            key = np.stack([rows[0].column(k).to_numpy(zero_copy_only=False) for k in keys])
+            edges = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist(), key.shape[1]]
+            if batch is not None:
+                held = [rows[0].slice(edges[-2])]
+                edges.pop()
+            if len(edges) > 1:
+                yield rows[0].slice(0, edges[-1]), edges
