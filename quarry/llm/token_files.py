@@ -25,7 +25,9 @@ from quarry.llm.encoding import encoded, tokenizer_path
 from quarry.llm.scratch import Scratch
 from quarry.sources.tables import read_table
 
-KEYS_PER_BUCKET = 4
+KEYS_PER_BUCKET = 2
+#: Displacements tried at once.
+TRIED = 32
 
 
 def mix(x: np.ndarray | int, seed: int) -> np.ndarray:
@@ -53,12 +55,15 @@ def build_index(keys: np.ndarray) -> dict[str, np.ndarray]:
         if size[b] < 2:
             break
         members = order[begin[b] : begin[b] + size[b]]
-        d = 1
+        d = np.arange(1, TRIED + 1)
         while True:
-            slots = (mix(keys[members], 1 + d) % np.uint64(n)).astype(np.int64)
-            if not taken[slots].any() and len(np.unique(slots)) == len(slots):
+            tried = (mix_each(keys[members], 1 + d[:, None]) % np.uint64(n)).astype(np.int64)
+            fits = ~taken[tried].any(axis=1) & (np.diff(np.sort(tried, axis=1), axis=1) > 0).all(axis=1)
+            if fits.any():
                 break
-            d += 1
+            d += TRIED
+        k = int(fits.argmax())
+        d, slots = d[k], tried[k]
         move[b], taken[slots], document[slots] = d, True, members
     single = np.flatnonzero(size == 1)
     free = np.flatnonzero(~taken)
