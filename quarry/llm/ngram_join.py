@@ -50,7 +50,7 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     with np.errstate(over="ignore"):
         gram = np.zeros(len(hashed), np.uint64)
         for k in range(n):  # a missing word adds nothing, but the step still tells lengths apart
-            word = np.concatenate([hashed[k:], np.zeros(k, np.uint64)])
+            word = np.concatenate([hashed, np.zeros(k, np.uint64)])[k:]
             gram = scramble(gram * np.uint64(31) + np.where(at + k < size[words.text], word, np.uint64(k)))
         whole = (at + n <= size[words.text]) | ((at == 0) & (size[words.text] < n))
         key = np.unique((words.text[whole].astype(np.uint64) << np.uint64(BITS)) | (gram[whole] & LOW))

@@ -186,7 +186,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, r
     weights = toxic_words(counts).orderBy("key").toPandas()  # from at most LABELLED texts
     scanned = scratch.save(find_passages(numbered, weights["key"].to_numpy(), weights["weight"].to_numpy(), ("row", "doc_id")), "passages")
 
-    features = [F.lit(1.0), F.log1p("best"), F.log1p("total"), F.log1p("top"), F.col("chance")]
+    # Length only counts where there are toxic words; all other texts score alike.
+    features = [F.lit(1.0), F.log1p("best"), F.log1p("total"), F.log1p("top"), F.when(F.col("top") > 0, F.col("chance")).otherwise(0.0)]
     seen = scanned.join(known, "doc_id").select(*[f.alias(f"x{k}") for k, f in enumerate(features)], "toxic").toPandas()
     curve = fit_curve(seen.iloc[:, :-1].to_numpy(float), seen["toxic"].to_numpy(float)) if len(seen) else [-30.0] + [0.0] * 4
     logit = sum((f * F.lit(float(w)) for f, w in zip(features, curve, strict=True)), F.lit(0.0))
