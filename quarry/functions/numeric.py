@@ -12,20 +12,19 @@ def coerce_whole_number(c: Column, dtype: str = "int") -> Column:
     ``'3'`` and ``'3.0'`` give 3; ``''``, ``'x'``, ``'NA'``, ``'nan'`` and ``'2.5'`` give NULL.
     """
     text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("decimal(38,10)"))
-    whole = F.when(number == F.floor(number), number)
-    return whole.try_cast(dtype)
+    whole = text.rlike(r"^[+-]?([0-9]+(\.0*)?|\.0+)\z")  # in the text: a cast would round first
+    return F.when(whole, text.try_cast("decimal(38,10)")).try_cast(dtype)
 
 
 def whole_number_or_null(c: Column, dtype: str = "bigint") -> Column:
     """A value that is all ASCII digits, as a number; anything else (``-7``, ``.``) is NULL."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast(dtype))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(dtype))
 
 
 def parse_thousands(c: Column) -> Column:
     """``'333,470'`` -> 333470.0; commas removed, white space trimmed; otherwise NULL."""
     text = F.regexp_replace(F.regexp_replace(c, ",", ""), r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
 
 
 def nan_to_null(c: Column) -> Column:
@@ -36,4 +35,4 @@ def nan_to_null(c: Column) -> Column:
 def number_or_null(c: Column) -> Column:
     """Text read as a decimal number (white space trimmed); '.', 'nan', junk and NULL give NULL."""
     text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))

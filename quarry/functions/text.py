@@ -27,7 +27,7 @@ def strip_ws(c: Column) -> Column:
 
 def is_ascii_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else; NULL stays NULL."""
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def null_sentinel(c: Column, sentinel: str = ".") -> Column:
@@ -66,6 +66,6 @@ def month_number(text: Column) -> Column:
     by_name = F.lit(None).cast("int")
     for i, name in reversed(list(enumerate(MONTH_NAMES, start=1))):
         by_name = F.when((lowered == name) | (lowered == name[:3]), F.lit(i)).otherwise(by_name)
-    digits = F.when(text.rlike(r"^[0-9]{1,2}$"), text.try_cast("int"))
+    digits = F.when(text.rlike(r"^[0-9]{1,2}\z"), text.try_cast("int"))
     numeric = F.when(digits.between(1, 12), digits)
     return F.coalesce(numeric, by_name)

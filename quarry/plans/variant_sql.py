@@ -155,7 +155,7 @@ SCAN_CATALOG_HEADERLESS_SQL = "SELECT NULLIF(_c0, '') AS _c0, NULLIF(_c1, '') AS
 
 LOAD_VARIANT_ANNOTATIONS_SQL = f"""
 SELECT chr, {_whole("pos_1_based")} AS pos, ref, alt,
-       NULLIF(hg19_pos_1_based, '.') || '_' || NULLIF(hg19_chr, '.') AS hg19_chr_pos,
+       hg19_pos_1_based || '_' || hg19_chr AS hg19_chr_pos,
        {_num("CASE WHEN sift_score = '.' THEN NULL ELSE split_part(sift_score, ';', 1) END")} AS sift_score,
        {AVG_RANKSCORE} AS avg_rankscore, CAST({NON_MISSING} AS INTEGER) AS non_missing_count,
        CASE WHEN codonpos IS NULL OR codonpos = '.' THEN NULL ELSE string_split(codonpos, ';') END AS codonpos

@@ -287,15 +287,13 @@ def select_catalog_predictors(df: DataFrame, catalog: DataFrame) -> DataFrame:
 def clean_variants(df: DataFrame) -> DataFrame:
     """Typed, cleaned rows with per-variant summary scores (see ``load_variant_annotations``)."""
     ranks = rankscore_columns(df)
-    hg19_pos = null_sentinel(col_ref("hg19_pos_1_based"))
-    hg19_chr = null_sentinel(col_ref("hg19_chr"))
     codon = col_ref("codonpos")
     return df.select(
         col_ref("chr").alias("chr"),
         whole_number_or_null(col_ref("pos_1_based")).alias("pos"),
         col_ref("ref").alias("ref"),
         col_ref("alt").alias("alt"),
-        F.concat(hg19_pos, F.lit("_"), hg19_chr).alias("hg19_chr_pos"),
+        F.concat(col_ref("hg19_pos_1_based"), F.lit("_"), col_ref("hg19_chr")).alias("hg19_chr_pos"),
         number_or_null(first_token(null_sentinel(col_ref("sift_score")))).alias("sift_score"),
         avg_rankscore(ranks).alias("avg_rankscore"),
         non_missing_count(ranks).alias("non_missing_count"),
