@@ -500,7 +500,12 @@ def mesh_term_string_job(spark, folder: str) -> DataFrame:
 
 
 def citation_rejects_job(spark, folder: str) -> DataFrame:
-    return citation_rejects(parse_citations(_records(spark, folder)))
+    """Write the refused records to a table of their own and return it as stored."""
+    from quarry.session import job_root
+
+    path = job_root(spark, "citation_rejects", folder) + "/rejects"
+    citation_rejects(parse_citations(_records(spark, folder))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def nest_citations_job(spark, folder: str) -> DataFrame:
