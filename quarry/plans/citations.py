@@ -539,23 +539,23 @@ def top_authors_job(spark, folder: str) -> DataFrame:
 
 
 def publications_per_year_job(spark, folder: str) -> DataFrame:
-    return publications_per_year(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
+    return publications_per_year(_latest(spark, folder, ["year"]))
 
 
 def top_year_job(spark, folder: str) -> DataFrame:
-    return top_year(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
+    return top_year(_latest(spark, folder, ["year"]))
 
 
 def top_month_job(spark, folder: str) -> DataFrame:
-    return top_month(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
+    return top_month(_latest(spark, folder, ["month"]))
 
 
 def longest_title_job(spark, folder: str) -> DataFrame:
-    return longest_title(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
+    return longest_title(_latest(spark, folder, ["title"]))
 
 
 def journal_publication_counts_job(spark, folder: str) -> DataFrame:
-    return journal_publication_counts(extract_articles(_latest(spark, folder, ARTICLE_FIELDS)))
+    return journal_publication_counts(_latest(spark, folder, ["journal"]))
 
 
 def publications_per_country_job(spark, folder: str) -> DataFrame:

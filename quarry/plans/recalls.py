@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import parse_thousands
 from quarry.functions.text import truncate_text
 from quarry.operators import store
-from quarry.operators.versions import latest_per_key, upsert
+from quarry.operators.versions import latest_per_key
 
 # Header of a recall file, in order, and the column name each field is stored under.
 RECALL_FIELDS = [
@@ -26,6 +26,8 @@ RECALL_SCHEMA = (
     "Recall_Number string, Recall_Date string, Recall_Class string, Product string, "
     "Reason_for_Recall string, Pounds_Recalled double"
 )
+# Rows are stored with the place of their line, which decides between several for one number.
+STORED_SCHEMA = RECALL_SCHEMA + ", file_name string, line_no int"
 # Lines 1 and 2 of every file are a title and the header.
 PREAMBLE_LINES = 2
 
@@ -58,20 +60,36 @@ def latest_recalls(lines: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["Recall_Number"], ["file_name", "line_no"]).select(*RECALL_COLUMNS)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["Recall_Number"], ["file_name", "line_no", "version"])
+
+
+def append_recalls(spark: SparkSession, lines: DataFrame, root: str, tag: str) -> None:
+    """Upsert the recall lines into the table under ``root`` by appending their rows: whatever
+    the order of arrival, the last line by (file_name, line_no) counts."""
+    rows = latest_per_key(parse_recall_lines(lines), ["Recall_Number"], ["file_name", "line_no"])
+    store.append(spark, root, {"recalls": rows}, tag)
+
+
+def read_recalls(spark: SparkSession, root: str) -> DataFrame:
+    """The recall table under ``root``, one row per recall number."""
+    return _newest(store.read_rows(spark, root, "recalls", STORED_SCHEMA, store.committed_versions(spark, root))).select(
+        *RECALL_COLUMNS
+    )
+
+
 def load_recalls(spark: SparkSession, lines: DataFrame, root: str, tag: str = "load") -> DataFrame:
-    """Upsert the recall lines into the recall table under ``root`` (created if absent).
+    """Merge the recall lines with the table under ``root`` (created if absent) and store the
+    whole result, which also compacts what ``append_recalls`` left.
 
-    The newest line per recall number replaces the stored row; reloading the same lines
-    leaves the table unchanged.  Returns the table as stored.
+    Reloading the same lines leaves the table unchanged.  Returns the table as stored.
     """
-    current = store.committed_version(spark, root)
-    existing = store.read_version(spark, root, "recalls", RECALL_SCHEMA)
-    updates = parse_recall_lines(lines)
-    merged = upsert(existing.select(*RECALL_COLUMNS), updates, ["Recall_Number"], ["file_name", "line_no"])
-    version = 0 if current is None else current + 1
-    store.write_version(merged, root, "recalls", version)
-    store.commit(spark, root, version, tag)
-    return store.read_version(spark, root, "recalls", RECALL_SCHEMA, version)
+    versions = store.committed_versions(spark, root)
+    stored = store.read_rows(spark, root, "recalls", STORED_SCHEMA, versions)
+    new = parse_recall_lines(lines).withColumn("version", F.lit(versions.stop).cast("bigint"))
+    merged = _newest(stored.unionByName(new)).drop("version")
+    written = store.append(spark, root, {"recalls": merged}, tag, complete=True)
+    return store.read_rows(spark, root, "recalls", STORED_SCHEMA, written).select(*RECALL_COLUMNS)
 
 
 def max_recall_weight(recalls: DataFrame) -> DataFrame:
