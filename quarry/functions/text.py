@@ -49,15 +49,19 @@ def strip_inline_tags_in(xml: Column, element: str) -> Column:
     """Remove inline formatting tags inside every ``element`` of a raw XML string.
 
     Runs on the raw text before parsing, so entities such as ``&lt;i&gt;`` stay literal text
-    and are decoded later by the parser.  A tag counts as inside the element when the next
-    closing tag of the element follows it with no opening tag of the element in between.
+    and are decoded later by the parser.  The text is cut before each opening tag of the
+    element, and only what stands before the closing tag is searched, so the time grows
+    with the length of the text.
     """
-    names = "|".join(INLINE_TAGS)
-    pattern = (
-        rf"(?s)</?(?:{names})(?:\s[^<>]*)?/?>"
-        rf"(?=(?:(?!<{element}[\s>/]).)*?</{element}>)"
-    )
-    return F.regexp_replace(xml, pattern, "")
+    tags = rf"</?(?:{'|'.join(INLINE_TAGS)})(?:\s[^<>]*)?/?>"
+
+    def clean(part: Column) -> Column:
+        end = F.locate(f"</{element}>", part)
+        inside = F.regexp_replace(part.substr(F.lit(1), end - 1), tags, "")
+        opened = part.startswith(f"<{element}") & (end > 0)
+        return F.when(opened, F.concat(inside, part.substr(end, F.length(part)))).otherwise(part)
+
+    return F.array_join(F.transform(F.split(xml, rf"(?=<{element}[\s>/])"), clean), "")
 
 
 def month_number(text: Column) -> Column:

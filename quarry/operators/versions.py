@@ -1,4 +1,4 @@
-"""Latest version per key and key-based merges (upserts)."""
+"""Latest version per key, cascading deletes and foreign-key checks."""
 
 from __future__ import annotations
 
@@ -21,24 +21,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return agg.select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Insert or overwrite by key: the latest update per key (by ``order_by``) replaces the
-    target's row; target rows whose key has no update stay as they are."""
-    keys = list(keys)
-    newest = latest_per_key(updates, keys, order_by).select(*target.columns)
-    kept = target.join(newest.select(*keys), keys, "left_anti")
-    return kept.unionByName(newest)
-
-
-def replace_children(existing: DataFrame, incoming: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
-    """Children of reloaded parents are replaced by the incoming ones, even by none at all.
-
-    ``parent_keys`` lists every reloaded parent key (also those with no incoming children).
-    """
-    kept = existing.join(parent_keys.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(incoming.select(*existing.columns))
-
-
 def delete_cascade(parent: DataFrame, children: dict[str, DataFrame], doomed: DataFrame, key: str):
     """Remove the ``doomed`` parent keys from the parent and from every child table."""
     gone = doomed.select(key).where(F.col(key).isNotNull()).distinct()

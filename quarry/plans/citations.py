@@ -262,6 +262,11 @@ def nest_citations(articles: DataFrame, authors: DataFrame, keywords: DataFrame)
     return nest_children(nested, keywords, "pubmed_id", "pos", "keyword", "keywords")
 
 
+def nest_latest(latest: DataFrame) -> DataFrame:
+    """The same from parsed records, which still hold their lists: no exploding, no joins."""
+    return latest.select("pubmed_id", "title", "year", F.col("author_names").alias("authors"), "keywords")
+
+
 # Bibliometrics ---------------------------------------------------------------------------
 
 
@@ -455,9 +460,9 @@ def orphan_author_candidates(parsed: DataFrame) -> DataFrame:
 
 
 def _records(spark, folder: str) -> DataFrame:
-    from quarry.sources.tables import read_table, spread
+    from quarry.sources.tables import read_heavy_table
 
-    return spread(read_table(spark, folder, "citation_xml"), "file_name", "record_no")
+    return read_heavy_table(spark, folder, "citation_xml")
 
 
 def _latest(spark, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -509,8 +514,7 @@ def citation_rejects_job(spark, folder: str) -> DataFrame:
 
 
 def nest_citations_job(spark, folder: str) -> DataFrame:
-    latest = _latest(spark, folder, ARTICLE_FIELDS + ["author_names", "keywords"])
-    return nest_citations(extract_articles(latest), extract_authors(latest), extract_keywords(latest))
+    return nest_latest(_latest(spark, folder, ["title", "year", "author_names", "keywords"]))
 
 
 def authors_per_article_job(spark, folder: str) -> DataFrame:
@@ -592,9 +596,14 @@ def assign_author_ids_job(spark, folder: str) -> DataFrame:
 
 def find_orphan_authors_job(spark, folder: str) -> DataFrame:
     from quarry.operators.versions import find_orphans
+    from quarry.session import job_root
 
-    parsed = parse_citations(_records(spark, folder))
-    articles = extract_articles(latest_accepted(parsed, ARTICLE_FIELDS), with_month=False)
+    # Both sides of the check read the parsed fields, so they are written once.
+    path = job_root(spark, "find_orphan_authors", folder) + "/parsed"
+    fields = ["file_name", "record_no", "pubmed_id", "malformed", "reason", "author_names"]
+    parse_citations(_records(spark, folder)).select(*fields).write.mode("overwrite").parquet(path)
+    parsed = spark.read.parquet(path)
+    articles = parsed.where(F.col("reason").isNull()).select("pubmed_id").distinct()
     return find_orphans(orphan_author_candidates(parsed), articles, "pubmed_id").select(
         "file_name", "record_no", "pubmed_id", "pos", "name"
     )

@@ -413,9 +413,9 @@ def pathogenicity_classifier(
 
 
 def _lines(spark, folder: str) -> DataFrame:
-    from quarry.sources.tables import read_table, spread
+    from quarry.sources.tables import read_heavy_table
 
-    return spread(read_table(spark, folder, "variant_annotations"))
+    return read_heavy_table(spark, folder, "variant_annotations")
 
 
 def _catalog(spark, folder: str) -> DataFrame:

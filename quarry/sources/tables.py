@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,18 +12,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work (XML parsing, wide rows).
+def read_heavy_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows take much work each (XML records, wide lines).
 
-    A small file with one row group is read by a single task; when the scan yields fewer
-    partitions than the cluster has cores, the rows are hash-partitioned on ``keys``, or
-    dealt round-robin when no keys are given (which still lets unused columns be pruned at
-    the scan).  A large input already splits across tasks and is left as it is, so it pays
-    no extra shuffle.
+    The tasks follow the input files.  For an input in a few files that do not split, set
+    ``spark.quarry.inputPartitions``: its rows are then dealt to that many tasks first, at the
+    price of one shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if keys:
-        return df.repartition(cores, *[F.col(k) for k in keys])
-    return df.repartition(cores)
+    partitions = spark.conf.get("spark.quarry.inputPartitions", None)
+    df = read_table(spark, folder, name)
+    return df.repartition(int(partitions)) if partitions else df

@@ -141,6 +141,7 @@ def test_nesting_orphans_and_ids(case):
     best = case["best"]
     nested = {r.pubmed_id: r for r in c.nest_citations(c.extract_articles(best), c.extract_authors(best), c.extract_keywords(best)).collect()}
     assert set(nested) == set(L)
+    assert {r.pubmed_id: r for r in c.nest_latest(best).collect()} == nested
     for pid, r in L.items():
         assert nested[pid].authors == r["names"] and nested[pid].keywords == r["keywords"]
     children = c.orphan_author_candidates(case["parsed"])

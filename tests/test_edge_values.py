@@ -34,3 +34,20 @@ def test_build_position_joins_the_cells_as_they_are(spark):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/variant_annotations.parquet").limit(1)
     dotted = lines.withColumn("hg19_pos_1_based", F.lit(".")).withColumn("hg19_chr", F.lit("."))
     assert clean_variants(dotted).first().hg19_chr_pos == "._."
+
+
+def test_inline_tags_go_only_inside_the_element(spark):
+    from quarry.functions.text import strip_inline_tags_in
+
+    # Made-up records for the test.
+    cases = {
+        "<A><T>x<i>y</i> <sub a='1'>2</sub>&lt;i&gt;</T><b>k</b></A>": "<A><T>xy 2&lt;i&gt;</T><b>k</b></A>",
+        "<T k='v'><i/>a</T><i>b</i><T><u>c</u></T>": "<T k='v'>a</T><i>b</i><T>c</T>",
+        "<T/><i>b</i>": "<T/><i>b</i>",
+        "<Title><i>b</i></Title>": "<Title><i>b</i></Title>",
+        "": "",
+        None: None,
+    }
+    df = spark.createDataFrame([(k, v) for k, v in cases.items()], "xml string, want string")
+    for r in df.select("want", strip_inline_tags_in(F.col("xml"), "T").alias("got")).collect():
+        assert r.got == r.want
