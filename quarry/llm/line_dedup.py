@@ -64,8 +64,10 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, long_words: int = 20)
     )
     match = ["row", "source", "shift"]
     shared = (
-        matches.join(hashed.drop("doc_id"), "row")
-        .join(sources, "source")
+        # Many texts may repeat one source. Joined last, the texts decide which task extends a match, and Spark can
+        # split the tasks of such a source.
+        matches.join(sources, "source")
+        .join(hashed.drop("doc_id"), "row")
         .select(*match, "words", F.explode(equal).alias("at"))
         .select(*match, "at", F.get("words", F.col("at")).alias("words"))
     )
