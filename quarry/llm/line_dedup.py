@@ -1,83 +1,94 @@
 """Repeated runs of lines, found by winnowing and cut out of every text but the first.
 
-Of each window of lines, the line with the smallest hash is a fingerprint, and so is every long line. Two
-copies of a run as long as a window therefore share a fingerprint at the same place. Each fingerprint is joined
-with the place where it was first seen, the match is extended line by line both ways, and a run that is long
-enough is deleted from the later text. First places are never touched.
+The shortest runs that count are stretches: some lines in a row, or fewer that hold enough words. Of each stretch,
+the line with the smallest hash is its fingerprint, so two copies of a stretch share a fingerprint. Stretches
+whose fingerprint stands at one place only are dropped; the others are compared with all lines around their
+fingerprint, and go wherever an earlier place has the same ones. Longer runs are chains of stretches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.scratch import ROW, Scratch
 from quarry.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Groups that the rows of one frequent line or stretch are dealt over.
+PARTS = 64
+
+
+def _stretches(window: int, long_words: int) -> Column:
+    """All stretches of a text, from its arrays hashes, checks and words (one entry per line)."""
+
+    def of_size(size: int) -> Column:
+        def words(i: Column) -> Column:
+            return F.slice("words", i + 1, size)
+
+        def counts(i: Column) -> Column:
+            enough = F.lit(True) if size == window else F.aggregate(words(i), F.lit(0), lambda a, b: a + b) >= long_words
+            # Lines that are all long go one by one.
+            return enough if size == 1 else enough & (F.array_min(words(i)) < long_words)
+
+        def stretch(i: Column) -> Column:
+            lines = F.slice("hashes", i + 1, size)
+            least = F.array_min(lines)
+            return F.struct(
+                i.alias("at"),
+                F.lit(size).alias("size"),
+                least.alias("print"),
+                (i + F.array_position(lines, least).cast("int") - 1).alias("print_at"),
+                F.xxhash64(F.slice("checks", i + 1, size)).alias("check"),
+            )
+
+        starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size))
+        return F.transform(F.filter(F.coalesce(starts, F.array().cast("array<int>")), counts), stretch)
+
+    return F.concat(*[of_size(size) for size in range(1, window + 1)])
+
+
+def _repeated(rows: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """The rows whose ``keys`` stand at more than one place, with the ``first`` of these places.
+
+    Every key is dealt over ``PARTS`` groups on the way to its first place and back, so that no task gets all
+    rows of a frequent one.
+    """
+    place = F.struct("doc_id", "row", F.col(at).alias("at"))
+    parts = rows.groupBy(*keys, "part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    wholes = parts.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first != last")
+    return rows.join(parts.select(*keys, "part").join(wholes.drop("last"), keys), [*keys, "part"])
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3, long_words: int = 20) -> DataFrame:
     """Cut repeated runs of lines out of ``docs`` (doc_id, text).
 
-    A run of equal lines counts when it has ``window`` lines or ``long_words`` words. Earlier means a smaller
-    doc_id, or the same text further up; null ids come first. Returns one row per input row: doc_id, lines,
-    removed (numbers of lines) and text without them. Lines end at a line feed. A null text stays null and has
-    no lines; repeated rows lose all their runs but one copy.
+    A line goes when it lies in a run of ``window`` lines, or of ``long_words`` words, that an earlier place has
+    too. Earlier means a smaller doc_id, or the same text further up; null ids come first. One copy of every line
+    stays. Returns one row per input row: doc_id, lines, removed (numbers of lines) and text without them. Lines
+    end at a line feed. A null text stays null and has no lines; repeated rows lose all their runs but one copy.
+    Lines count as equal when two 64-bit hashes are.
     """
     scratch = Scratch(docs.sparkSession)
     numbered = scratch.save(docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", "text"), "documents")
     lines = F.split("text", "\n")
-    hashed = scratch.save(
-        numbered.where("text is not null").select(
+    stretches = scratch.save(
+        numbered.where("text is not null")
+        .select(
             F.col(ROW).alias("row"),
             "doc_id",
             F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
+            F.transform(lines, lambda x: F.xxhash64(F.lit(1), x)).alias("checks"),
             F.transform(lines, lambda x: F.regexp_count(x, F.lit(WORD))).alias("words"),
-        ),
-        "lines",
-    )
-    placed = F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
-    minima = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("hashes") - window + 1)),
-        lambda i: F.array_min(F.slice(placed, i, window)),
-    )
-    long = F.filter(placed, lambda p: F.get("words", p["at"]) >= long_words)
-    prints = hashed.select("row", "doc_id", F.explode(F.array_union(minima, long)).alias("p")).select("row", "doc_id", "p.hash", "p.at")
-    firsts = (
-        prints.groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("seen"))
-        .where("seen > 1")
-        .select("hash", F.col("first.row").alias("source"), F.col("first.at").alias("source_at"))
-    )
-    matches = (
-        prints.join(firsts, "hash")
-        .where("row != source or at != source_at")
-        .select("row", "source", (F.col("at") - F.col("source_at")).alias("shift"))
-        .distinct()
-    )
-    sources = hashed.select(F.col("row").alias("source"), F.col("hashes").alias("source_hashes"))
-    first = F.greatest(F.lit(0), "shift")
-    last = F.least(F.size("hashes"), F.size("source_hashes") + F.col("shift")) - 1
-    equal = F.filter(
-        F.sequence(first, last), lambda i: F.get("hashes", i) == F.get("source_hashes", i - F.col("shift"))
-    )
-    match = ["row", "source", "shift"]
-    shared = (
-        # Many texts may repeat one source. Joined last, the texts decide which task extends a match, and Spark can
-        # split the tasks of such a source.
-        matches.join(sources, "source")
-        .join(hashed.drop("doc_id"), "row")
-        .select(*match, "words", F.explode(equal).alias("at"))
-        .select(*match, "at", F.get("words", F.col("at")).alias("words"))
+        )
+        .select("row", "doc_id", F.pmod("row", F.lit(PARTS)).cast("int").alias("part"), F.inline(_stretches(window, long_words))),
+        "stretches",
     )
-    in_order = Window.partitionBy(*match).orderBy("at")  # at most the lines of one text
+    matched = scratch.save(_repeated(stretches, ["print"], "print_at").drop("first", "print_at"), "matched")
     repeated = (
-        shared.withColumn("run", F.col("at") - F.row_number().over(in_order))
-        .groupBy(*match, "run")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("words").alias("words"))
-        .where((F.col("last") - F.col("first") + 1 >= window) | (F.col("words") >= long_words))
-        .select("row", F.explode(F.sequence("first", "last")).alias("at"))
+        _repeated(matched, ["print", "size", "check"], "at")
+        .where("row != first.row or at != first.at")
+        .select("row", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("at"))
         .groupBy("row")
         .agg(F.collect_set("at").alias("cut"))
         .withColumnRenamed("row", ROW)

@@ -90,6 +90,26 @@ def test_later_runs_of_lines_go(spark):
     assert found[4].text == "" and found[5].text is None
 
 
+def test_repeated_lines_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    # Made-up lines of 1 to 24 words; few different ones, so that runs repeat in changing surroundings.
+    pool = ["", "---", *(" ".join([f"l{i}"] * n) for i, n in enumerate([1, 3, 8, 11, 12, 15, 19, 20, 24]))]
+    texts = [[pool[i] for i in rng.integers(len(pool), size=rng.integers(1, 9))] for _ in range(60)]
+    seen, want = set(), []
+    for text in texts:
+        cut = set()
+        for a, b in itertools.combinations(range(len(text) + 1), 2):
+            run = tuple(text[a:b])
+            if b - a >= 3 or len(" ".join(run).split()) >= 20:
+                if run in seen:
+                    cut.update(range(a, b))
+                seen.add(run)
+        want.append("\n".join(x for i, x in enumerate(text) if i not in cut))
+    rows = [(i or None, "\n".join(text), None) for i, text in enumerate(texts)]
+    found = {r.doc_id or 0: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for operator in (find_copies, drop_copies, join_ngrams, drop_similar, drop_repeated_lines):
