@@ -61,7 +61,9 @@ def test_jdbc_round_trip_keeps_nulls_and_repeats(spark):
     survey = read_table(spark, data_dir("odd"), "survey_rows")
     rows = st.student_rows(survey).select(*st.STUDENT_COLUMNS)
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    back = st.jdbc_round_trip(spark, rows, url, "STUDENTS", partitions=3)
+    back = st.jdbc_round_trip(spark, rows, url, "STUDENTS", rows_per_range=-(-rows.count() // 3))
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 8  # at most one for each partition written
     assert back.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
 
