@@ -54,7 +54,8 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
             gram = scramble(gram * np.uint64(31) + np.where(at + k < size[words.text], word, np.uint64(k)))
         whole = (at + n <= size[words.text]) | ((at == 0) & (size[words.text] < n))
         key = np.unique((words.text[whole].astype(np.uint64) << np.uint64(BITS)) | (gram[whole] & LOW))
-        begin = np.searchsorted(key, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(BITS))
+        # The end is no key to search for: after 4096 texts it would have 65 bits.
+        begin = np.append(np.searchsorted(key, np.arange(len(texts), dtype=np.uint64) << np.uint64(BITS)), len(key))
         grams = key & LOW
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(grams + ONE))])
         digest = scramble(sums[begin[1:]] - sums[begin[:-1]] + np.diff(begin).astype(np.uint64))

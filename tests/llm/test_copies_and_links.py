@@ -55,6 +55,14 @@ def test_ngram_groups_match_brute_force(spark):
     assert {i: r.component_id for i, r in found.items()} == dict(enumerate(want))
 
 
+def test_many_short_texts_in_one_partition(spark):
+    # Made-up texts; similar ones stand 4096 rows apart, so that whole slices are full.
+    texts = [" ".join(f"t{i % 4096}w{k}" for k in range(30)) + " more" * (i // 4096) for i in range(2 * 4096 + 5)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS).coalesce(1)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in join_ngrams(docs).collect()}
+    assert found == {i: (28 + min(i // 4096, 2), i % 4096) for i in range(len(texts))}
+
+
 def test_similar_documents_leave_one_of_each_group(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = [(4, text, "x"), (2, text + " more", "y"), (2, text + " more", "z"), (9, "something else", None), (5, None, None), (None, None, None)]
