@@ -1,10 +1,11 @@
 """Toxic passages: stretches of text whose words speak for toxicity more than chance explains.
 
 Every word weighs its log-odds between toxic and clean texts, with a Dirichlet prior that follows the word's
-frequency in the whole corpus. A linear scan finds all maximal-scoring passages of a text. Extreme-value
-statistics say how far a passage stands above the best one that a clean text of that length would show: a
-sum of log-likelihood ratios exceeds s somewhere in n clean words with a probability of at most n * exp(-s).
-A logistic curve turns this into the probability of the label.
+frequency in the whole corpus. A linear scan finds all maximal-scoring passages of a text, whatever words
+stand elsewhere in it. Extreme-value statistics say how far a passage stands above the best one that a clean
+text of that length would show: a sum of log-likelihood ratios exceeds s somewhere in n clean words with a
+probability of at most n * exp(-s). A logistic curve turns the scores into the probability of the label. There,
+a word counts once in a text, as the weights tell how many texts have it and not how often they repeat it.
 """
 
 from __future__ import annotations
@@ -118,9 +119,9 @@ def passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def find_passages(docs: DataFrame, known: np.ndarray, weights: np.ndarray, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Scan whole texts. Returns ``keep`` and, per row: best (the best passage's score), chance (the
-    logarithm of the number of words), total (the scores of all passages), top (the largest weight of
-    a word) and passages (first, after, excess: those that stand above chance)."""
+    """Scan whole texts. Returns ``keep`` and, per row: passages (first, after, excess: all that stand above
+    chance), chance (the logarithm of the number of words), top (the largest weight of a word), and with each
+    word counted once in the text, best (the best passage's score) and total (the scores of all passages)."""
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     kind = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64()), ("excess", pa.float64())]))
 
@@ -130,7 +131,9 @@ def find_passages(docs: DataFrame, known: np.ndarray, weights: np.ndarray, keep:
             weight = weigh(keys, known, weights)[words.code]
             toxic = np.flatnonzero(weight > 0)
             _, first = np.unique(words.text[toxic] * len(keys) + words.code[toxic], return_index=True)
-            weight[np.delete(toxic, first)] = -DRIFT  # a word counts once in a text
+            once = weight.copy()
+            once[np.delete(toxic, first)] = -DRIFT
+            repeats = np.bincount(words.text[toxic], minlength=rows.num_rows) > np.bincount(words.text[toxic[first]], minlength=rows.num_rows)
             begin = np.searchsorted(words.text, np.arange(rows.num_rows + 1))
             chance = np.log(np.maximum(1, np.diff(begin)))
             best, total, top = np.zeros((3, rows.num_rows))
@@ -139,6 +142,8 @@ def find_passages(docs: DataFrame, known: np.ndarray, weights: np.ndarray, keep:
             for i in np.unique(words.text[weight > 0]).tolist():
                 found = passages(weight[begin[i] : begin[i + 1]])
                 spans[i] = [{"first": a, "after": b, "excess": s - chance[i]} for a, b, s in found if s > chance[i]]
+                if repeats[i]:
+                    found = passages(once[begin[i] : begin[i + 1]])
                 best[i], total[i] = max(s for _, _, s in found), sum(s for _, _, s in found)
             yield pa.RecordBatch.from_arrays(
                 [*rows.select(list(keep)).columns, *map(pa.array, (best, chance, total, top)), pa.array(spans, kind)],

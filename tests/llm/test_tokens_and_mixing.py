@@ -12,7 +12,7 @@ from quarry.llm.packing import pack_documents, sum_of_squares
 from quarry.llm.scratch import Scratch
 from quarry.llm.token_counts import count_tokens, recount
 from quarry.llm.token_files import read_shard, read_token_files, write_token_files
-from quarry.llm.toxicity import drop_toxic, passages, score_toxicity
+from quarry.llm.toxicity import drop_toxic, find_passages, passages, score_toxicity
 from quarry.llm.url_filter import judge_urls
 
 TEXTS = ["Hello, World! It's 2024.", None, "", " \n\t ", "ÉCOLE straße naïve... Σίσυφος", "a b c", "(x.) ..., #!? don't", "日本語 текст", "word " * 5000]
@@ -114,6 +114,16 @@ def test_passages_are_maximal():
     assert passages(weights) == [(1, 4, 3.5), (5, 6, 1.0), (7, 8, 0.5)]
 
 
+def test_every_passage_with_the_same_words_is_found(spark):
+    # Made-up text; "vile" and "foul" stand for toxic words. One of them stands alone before both passages.
+    text = " ".join(["vile", *["w"] * 200, "vile", "foul", *["w"] * 300, "foul", "vile", *["w"] * 50])
+    known = {zlib.crc32(word.encode()): 5.0 for word in ("vile", "foul")}
+    keys = np.array(sorted(known))
+    row = find_passages(table(spark, [text]), keys, np.array([known[k] for k in keys])).first()
+    assert [(p.first, p.after) for p in row.passages] == [(201, 203), (503, 505)]
+    assert row.best < 5 and abs(row.total - 2 * 4.95) < 1e-9
+
+
 def test_toxic_words_are_learnt(spark):
     rng = np.random.default_rng(2)  # made-up texts; "vile" stands for a toxic word
     toxic = rng.random(1500) < 0.2
