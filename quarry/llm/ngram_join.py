@@ -9,6 +9,9 @@ keeps what occurs often enough, and probes the long ones by binary search.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,8 +29,8 @@ COMMON = 0.001
 GATHERED = 1 << 22
 #: Documents compared with each other at once; a longer list or larger group is cut.
 LIST, BLOCK = 2048, 128
-#: Half-bytes of 32 in which two sketches must agree.
-ALIKE = 12
+#: Half-bytes of 32 in which two sketches must agree at most, and the share of similar pairs that may fail to.
+ALIKE, MISSED = 12, 1e-8
 BITS = 52
 ONE, LOW = np.uint64(1), np.uint64((1 << BITS) - 1)
 
@@ -107,6 +110,14 @@ def sketch(grams: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out[:, ::2] << 4 | out[:, 1::2]
 
 
+def least_alike(percent: int) -> int:
+    """In how many half-bytes the sketches of similar sets agree, but for a share of ``MISSED``. 0 at low
+    similarities: there, sketches rule nothing out."""
+    s = percent / 100
+    fewer = itertools.accumulate(math.comb(32, k) * s**k * (1 - s) ** (32 - k) for k in range(ALIKE))
+    return sum(share <= MISSED for share in fewer)
+
+
 def first_grams(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """Entries of the inverted lists: gram, node, grams, sketch; for each set the n-grams by which any partner
     must find it. ``common`` ascends; these n-grams stand last in the order."""
@@ -145,6 +156,7 @@ def reach_least(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def candidates(entries: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets of one list whose sizes and sketches allow the similarity. A list too long to
     compare counts as one group of candidates."""
+    alike = least_alike(percent)
 
     def linked(batches):
         for rows, edges in runs(batches, ["gram"]):
@@ -154,7 +166,7 @@ def candidates(entries: DataFrame, percent: int) -> DataFrame:
             edges = np.array(edges)
             count = np.diff(edges)
             two = edges[:-1][count == 2]
-            close = (prints[two] == prints[two + 1]).sum(axis=1) >= ALIKE
+            close = (prints[two] == prints[two + 1]).sum(axis=1) >= alike
             close &= 100 * np.minimum(size[two], size[two + 1]) >= percent * np.maximum(size[two], size[two + 1])
             out = [(node[two][close], node[two + 1][close])]
             for a, b in zip(edges[:-1][count > 2].tolist(), edges[1:][count > 2].tolist(), strict=True):
@@ -167,7 +179,7 @@ def candidates(entries: DataFrame, percent: int) -> DataFrame:
                     same = np.zeros(near.shape, np.uint8)
                     for k in range(32):
                         same += p[:, k, None] == p[:, k]
-                    out.append((nodes, reach_least(near & (same >= ALIKE), nodes)))
+                    out.append((nodes, reach_least(near & (same >= alike), nodes)))
             a, b = (np.concatenate(x) for x in zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x[a != b], pa.int64()) for x in (a, b)], names=["a", "b"])
 
@@ -245,7 +257,7 @@ def join_ngrams(docs: DataFrame, n: int = 3, percent: int = 90, row: str | None
     row per input row: row, doc_id, n_shingles (the set's size) and component_id (the smallest doc_id that
     links reach, its own included). Rows without words link with nothing. Equal sets are compared once. N-grams
     are told apart by 52-bit hashes, sets by 64-bit ones. The sketches, which only save comparisons, miss a
-    pair with 80 hundredths or more in fewer than one of 10^8 cases.
+    similar pair in fewer than one of 10^8 cases.
     """
     scratch = Scratch(docs.sparkSession)
     numbered = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "text")

@@ -63,6 +63,14 @@ def test_many_short_texts_in_one_partition(spark):
     assert found == {i: (28 + min(i // 4096, 2), i % 4096) for i in range(len(texts))}
 
 
+def test_low_similarities_link_too(spark):
+    # Made-up texts in pairs that share a third of their words.
+    texts = [" ".join(f"p{i // 2}w{k}" for k in range(40 * (i % 2), 40 * (i % 2) + 80)) for i in range(80)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.component_id for r in join_ngrams(docs, n=1, percent=33).collect()}
+    assert found == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_similar_documents_leave_one_of_each_group(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = [(4, text, "x"), (2, text + " more", "y"), (2, text + " more", "z"), (9, "something else", None), (5, None, None), (None, None, None)]
