@@ -153,10 +153,24 @@ def reach_least(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         reach = least
 
 
-def candidates(entries: DataFrame, percent: int) -> DataFrame:
+def split_lists(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The entries of lists with at most ``LIST`` sets, and links (a, b) from all sets of each longer list to its
+    smallest one. Lists are measured by aggregates first, so that no task gathers a long one."""
+    entries = scratch.save(entries, "entries")
+    often = scratch.save(entries.groupBy("gram").count().where(F.col("count") > LIST).select("gram"), "frequent-grams")
+    # Equal texts may fill a list with entries of few sets.
+    frequent = scratch.save(entries.join(often, "gram", "left_semi").dropDuplicates(["gram", "node"]), "frequent")
+    long = frequent.groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("least")).where(F.col("sets") > LIST)
+    long = scratch.save(long.select("gram", "least"), "long-lists")
+    short = entries.join(often, "gram", "left_anti").unionByName(frequent.join(long, "gram", "left_anti"))
+    return short, frequent.join(long, "gram").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b"))
+
+
+def candidates(entries: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between sets of one list whose sizes and sketches allow the similarity. A list too long to
     compare counts as one group of candidates."""
     alike = least_alike(percent)
+    short, links = split_lists(entries, scratch)
 
     def linked(batches):
         for rows, edges in runs(batches, ["gram"]):
@@ -171,9 +185,7 @@ def candidates(entries: DataFrame, percent: int) -> DataFrame:
             out = [(node[two][close], node[two + 1][close])]
             for a, b in zip(edges[:-1][count > 2].tolist(), edges[1:][count > 2].tolist(), strict=True):
                 nodes, once = np.unique(node[a:b], return_index=True)
-                if len(nodes) > LIST:
-                    out.append((nodes, np.full(len(nodes), nodes[0])))
-                elif len(nodes) > 1:
+                if len(nodes) > 1:
                     s, p = size[a:b][once], prints[a:b][once]
                     near = 100 * np.minimum(s[:, None], s) >= percent * np.maximum(s[:, None], s)
                     same = np.zeros(near.shape, np.uint8)
@@ -183,7 +195,8 @@ def candidates(entries: DataFrame, percent: int) -> DataFrame:
             a, b = (np.concatenate(x) for x in zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x[a != b], pa.int64()) for x in (a, b)], names=["a", "b"])
 
-    return entries.repartition("gram").sortWithinPartitions("gram").mapInArrow(linked, "a long, b long").distinct()
+    compared = short.repartition("gram").sortWithinPartitions("gram").mapInArrow(linked, "a long, b long")
+    return compared.union(links).distinct()
 
 
 def search(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -268,7 +281,7 @@ def join_ngrams(docs: DataFrame, n: int = 3, percent: int = 90, row: str | None
     common = np.sort(common.toPandas()["node"].to_numpy(np.int64)).astype(np.uint64)  # bounded, see COMMON
 
     entries = first_grams(numbered, n, percent, common)
-    teams = connected_components(candidates(entries, percent), scratch).withColumnRenamed("component", "team")
+    teams = connected_components(candidates(entries, percent, scratch), scratch).withColumnRenamed("component", "team")
     teams = scratch.save(teams, "teams")
     classes = scratch.save(rows.where("grams > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
     chosen = classes.join(teams, "node")

@@ -9,7 +9,8 @@ import pytest
 
 from quarry.llm.exact_dedup import drop_copies, find_copies
 from quarry.llm.line_dedup import drop_repeated_lines
-from quarry.llm.ngram_join import drop_similar, join_ngrams
+from quarry.llm.ngram_join import LIST, drop_similar, join_ngrams, split_lists
+from quarry.llm.scratch import Scratch
 from quarry.llm.vector_dedup import link_vectors
 
 DOCS = "doc_id long, text string, kept string"
@@ -71,6 +72,15 @@ def test_low_similarities_link_too(spark):
     assert found == {i: i // 2 * 2 for i in range(len(texts))}
 
 
+def test_long_lists_are_not_gathered(spark):
+    # Made-up lists: one of many sets, one of many entries but three sets, and a short one.
+    rows = [*((1, i) for i in range(5, LIST + 6)), *((2, i % 3) for i in range(LIST + 1)), (3, 7), (3, 8)]
+    entries = spark.createDataFrame([(gram, node, 50, bytearray(16)) for gram, node in rows], "gram long, node long, grams long, sketch binary")
+    short, links = split_lists(entries, Scratch(spark))
+    assert sorted((r.gram, r.node) for r in short.collect()) == [(2, 0), (2, 1), (2, 2), (3, 7), (3, 8)]
+    assert sorted((r.a, r.b) for r in links.collect()) == [(i, 5) for i in range(6, LIST + 6)]
+
+
 def test_similar_documents_leave_one_of_each_group(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = [(4, text, "x"), (2, text + " more", "y"), (2, text + " more", "z"), (9, "something else", None), (5, None, None), (None, None, None)]
