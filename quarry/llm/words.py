@@ -25,13 +25,13 @@ class Words:
     distinct: list[str]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of at most ``SLICE_ROWS`` rows and about ``SLICE_BYTES`` of text, to bound a
+def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most ``SLICE_ROWS`` rows and about ``most`` bytes of text, to bound a
     task's memory."""
     for batch in batches:
         if batch.num_rows:
             size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-            part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES * batch.num_rows + np.arange(len(size)) // SLICE_ROWS
+            part = np.cumsum(size, dtype=np.int64) // most * batch.num_rows + np.arange(len(size)) // SLICE_ROWS
             edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(size)]
             for a, b in zip(edges, edges[1:], strict=False):
                 yield batch.slice(a, b - a)
