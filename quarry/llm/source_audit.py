@@ -1,16 +1,17 @@
 """Which words tell the sources of a corpus apart.
 
-Texts are factored into chunks between white space. A task lists, for every chunk of its texts, the documents that have
-it and how often each source does. Over the whole corpus each distinct chunk is cut into terms just once; the terms are
-then joined back to the lists, which give exact numbers of documents and occurrences. From these follow the smoothed
-frequencies of each source, their distances, and the terms that a source has more of than its language.
+Texts are factored into chunks between white space. Each task counts the documents that have a chunk; over the whole
+corpus, each distinct chunk is then cut into terms just once. Most chunks are so rare that no term of theirs can be in
+enough documents. The others' terms are joined back to exact counts of their occurrences in each source, and of distinct
+documents where several chunks share a term. From these follow the smoothed frequencies of each source, their distances,
+and the terms that a source has more of than its language.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,80 +21,90 @@ from quarry.sources.tables import read_table
 
 #: ASCII letters and everything beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Bytes of text whose chunks are listed together.
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Bytes of text whose chunks are counted together.
 BLOCK_BYTES = 12 << 20
-#: A chunk is frequent when it has more than this share of all lists; so there are at most 1 / FREQUENT such chunks.
-FREQUENT, SHORT = 1e-4, 64
+#: Bits of the filter that keeps most chunks of no interest out of the second count, whatever the size of the corpus.
+FILTER_BITS = 1 << 25
 #: What every count is raised by, and the value of a frequency of 1.
 SMOOTHING, SCALE = 5, 1_000_000_000
 
 
-def list_chunks(docs: DataFrame) -> DataFrame:
-    """For every block of texts, language and chunk (A-Z in lower case): block, lang, chunk, docs (numbers of the
-    documents in the block that have it) and sources (source, n: occurrences)."""
+def tally(by: np.ndarray, code: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of ``by`` and ``code`` (below ``width``), and how often each occurs."""
+    key, n = np.unique(by.astype(np.int64) * width + code, return_counts=True)
+    return *np.divmod(key, max(1, width)), n
 
-    def runs(keys: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
 
-    def listed(batches):
-        block = TaskContext.get().partitionId() << 32
+def count_documents(docs: DataFrame) -> DataFrame:
+    """lang, chunk and docs, the number of documents that have the chunk."""
+
+    def counted(batches):
+        for rows in slices(batches, "text", BLOCK_BYTES):
+            words, lang = words_of(rows.column("text")), rows.column("lang").dictionary_encode()
+            text, code, _ = tally(words.text, words.code, len(words.distinct))
+            own, code, n = tally(lang.indices.to_numpy()[text], code, len(words.distinct))
+            columns = [lang.dictionary.take(pa.array(own)), pa.array(words.distinct, pa.string()).take(pa.array(code)), pa.array(n, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "chunk", "docs"])
+
+    counts = docs.select("text", "lang").mapInArrow(counted, "lang string, chunk string, docs long")
+    return counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
+
+
+def chunk_filter(chunks: DataFrame) -> np.ndarray:
+    """A bit for each place among ``FILTER_BITS`` that the hash of a chunk names."""
+    place = F.pmod(F.xxhash64("chunk"), F.lit(FILTER_BITS)) + 1
+    parts = chunks.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.collect():  # FILTER_BITS in all
+        out[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def count_occurrences(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Occurrences of ``chunks`` (chunk, shared), and of a few others that the filter lets through: lang, source, chunk,
+    doc and n. A chunk that is ``shared`` has a row for each document, with the document's number in doc, else null."""
+    wanted, shared = chunk_filter(chunks), chunk_filter(chunks.where("shared"))
+
+    def counted(batches):
         for rows in slices(batches, "text", BLOCK_BYTES):
-            words = words_of(rows.column("text"), lower=True)
-            if not len(words.code):
-                continue
+            words = words_of(rows.column("text"))
+            width, distinct = len(words.distinct), pa.array(words.distinct, pa.string())
+            place = np.fromiter((xxhash.xxh64_intdigest(w, 42) % FILTER_BITS for w in words.distinct), np.int64, width)  # as Spark hashes
+            passes, single = ((bits[place >> 3] >> (place & 7) & 1).astype(bool)[words.code] for bits in (wanted, shared))
             lang, source = (rows.column(c).dictionary_encode() for c in ("lang", "source"))
-            langs, sources = (x.indices.to_numpy().astype(np.int64) for x in (lang, source))
-            key = langs[words.text] * len(words.distinct) + words.code
-            pair = np.unique(key * rows.num_rows + words.text)
-            first = runs(pair // rows.num_rows)
-            own = pair[first] // rows.num_rows
-            group, n = np.unique(key * len(source.dictionary) + sources[words.text], return_counts=True)
-            edge = runs(group // len(source.dictionary))
-            each = pa.StructArray.from_arrays([source.dictionary.take(pa.array(group % len(source.dictionary))), pa.array(n, pa.int64())], ["source", "n"])
-            columns = [
-                pa.array(np.full(len(own), block)),
-                lang.dictionary.take(pa.array(own // len(words.distinct))),
-                pa.array(words.distinct, pa.string()).take(pa.array(own % len(words.distinct))),
-                pa.ListArray.from_arrays(pa.array(np.append(first, len(pair)), pa.int32()), pa.array((pair % rows.num_rows).astype(np.int16))),
-                pa.ListArray.from_arrays(pa.array(np.append(edge, len(group)), pa.int32()), each),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "lang", "chunk", "docs", "sources"])
-            block += 1
-
-    schema = "block long, lang string, chunk string, docs array<short>, sources array<struct<source:string,n:long>>"
-    return docs.mapInArrow(listed, schema)
-
-
-def join_terms(lists: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join ``terms`` (lang, chunk, term, lists) to the lists. A frequent chunk stands in lists everywhere, so its
-    terms go to all tasks instead of its lists to one."""
-    often = (F.col("lists") > FREQUENT * lists.count()) & (F.length("chunk") <= SHORT)
-    few = F.broadcast(terms.where(often).drop("lists"))  # at most 1 / FREQUENT short chunks
-    rest = lists.join(few.select("lang", "chunk").distinct(), ["lang", "chunk"], "left_anti")
-    return lists.join(few, ["lang", "chunk"]).unionByName(rest.join(terms.where(~often).drop("lists"), ["lang", "chunk"]))
+            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            for by_doc, some in ((False, passes & ~single), (True, passes & single)):
+                text = words.text[some]
+                own, code, n = tally(text if by_doc else group[text], words.code[some], width)
+                doc = rows.column("doc").take(pa.array(own)) if by_doc else pa.nulls(len(n), pa.int64())
+                a, b = np.divmod(group[own] if by_doc else own, len(source.dictionary))
+                columns = [lang.dictionary.take(pa.array(a)), source.dictionary.take(pa.array(b)), distinct.take(pa.array(code)), doc, pa.array(n, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "chunk", "doc", "n"])
+
+    numbered = docs.select("text", "lang", "source", F.monotonically_increasing_id().alias("doc"))
+    counts = numbered.mapInArrow(counted, "lang string, source string, chunk string, doc long, n long")
+    return counts.groupBy("lang", "source", "chunk", "doc").agg(F.sum("n").alias("n"))
 
 
 def count_terms(docs: DataFrame, min_docs: int, scratch: Scratch) -> DataFrame:
-    """Occurrences of terms by lang, source and term: n. A language has the terms of at least ``min_docs`` of its
-    documents. ``docs``: text, lang and source, the latter two without nulls."""
-    lists = scratch.save(list_chunks(docs), "chunks")
-    chunks = scratch.save(
-        lists.groupBy("chunk", "lang").agg(F.sum(F.size("docs")).alias("docs"), F.count(F.lit(1)).alias("lists")), "chunk-sizes"
-    )
+    """Occurrences n by lang, source and term. A language has the terms of at least ``min_docs`` of its documents.
+    ``docs``: text, lang and source without nulls."""
+    chunks = scratch.save(count_documents(docs), "chunks")
     cut = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    terms = scratch.save(chunks.join(cut, "chunk"), "chunk-terms")
-    # No term is in more documents than its chunks are together.
-    possible = terms.groupBy("lang", "term").agg(F.sum("docs").alias("most")).where(F.col("most") >= min_docs).drop("most")
-    terms = scratch.save(terms.drop("docs").join(possible, ["lang", "term"], "left_semi"), "possible-terms")
-    # "a-a" has a term twice: that counts for occurrences.
-    in_blocks = join_terms(lists.drop("sources"), terms.distinct()).groupBy("block", "lang", "term").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("docs")  # numbers within one block
-    )
-    kept = in_blocks.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "term")
-    terms = scratch.save(terms.join(scratch.save(kept, "kept"), ["lang", "term"], "left_semi"), "kept-terms")
-    found = join_terms(lists.drop("docs", "block"), terms).select("lang", "term", F.inline("sources"))
-    counts = scratch.save(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "counts")
-    scratch.drop(lists, chunks)
+    terms = scratch.save(chunks.join(cut.withColumn("term", F.translate("term", UPPER, LOWER)), "chunk"), "terms")
+    # A term is in as many documents as its most frequent chunk at least, and as all of its chunks at most.
+    possible = terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
+    possible = possible.select("lang", "term", (F.col("least") < min_docs).alias("shared"))
+    live = scratch.save(terms.drop("docs").join(possible, ["lang", "term"]), "possible-terms")
+    scratch.drop(chunks, terms)
+
+    found = scratch.save(count_occurrences(docs, live.select("chunk", "shared")), "occurrences")
+    known = found.join(live, ["lang", "chunk"])
+    rare = known.where("shared").select("lang", "term", "doc").distinct().groupBy("lang", "term").count().where(F.col("count") < min_docs)
+    counts = known.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(rare, ["lang", "term"], "left_anti")
+    counts = scratch.save(counts, "counts")
+    scratch.drop(live, found)
     return counts
 
 
@@ -103,6 +114,25 @@ def frequency(n: Column, total: Column, terms: Column) -> Column:
     return part + 1
 
 
+def distances(values: DataFrame) -> DataFrame:
+    """Sums of the differences between all sources: lang, a, b (a < b: numbers of sources) and value. ``values`` has a
+    row for each term: lang and values, the frequencies in all sources of the language."""
+
+    def summed(batches):
+        for batch in batches:
+            lang = batch.column("lang").dictionary_encode()
+            for k, name in enumerate(lang.dictionary.to_pylist()):
+                rows = np.flatnonzero(lang.indices.to_numpy() == k)
+                each = np.stack(batch.column("values").take(pa.array(rows)).to_numpy(zero_copy_only=False))
+                a, b = np.triu_indices(each.shape[1], 1)
+                value = np.concatenate([np.abs(each[:, [i]] - each[:, i + 1 :]).sum(axis=0) for i in range(each.shape[1])])
+                columns = [pa.array([name] * len(a), pa.string()), *(pa.array(x, pa.int64()) for x in (a, b, value))]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "a", "b", "value"])
+
+    sums = values.mapInArrow(summed, "lang string, a long, b long, value long")
+    return sums.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+
+
 def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFrame:
     """Compare the sources of each language in ``docs`` (text, lang, source) by the frequencies of their terms.
 
@@ -133,15 +163,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFra
 
     side = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total", "terms"))).alias("sides"))
     values = F.transform("sides", lambda s: frequency(F.coalesce(F.try_element_at("by_source", s["source"]), F.lit(0)), s["total"], s["terms"]))
-    apart = (
-        whole.join(side, "lang")
-        .select("lang", values.alias("values"))
-        .select("lang", "values", F.posexplode("values").alias("a", "p"))
-        .select("lang", "a", "p", F.posexplode("values").alias("b", "q"))
-        .where("a < b")
-        .groupBy("lang", "a", "b")
-        .agg(F.sum(F.abs(F.col("p") - F.col("q"))).alias("value"))
-    )
+    apart = distances(whole.join(side, "lang").select("lang", values.alias("values")))
     apart = apart.select("lang", F.explode(F.array(F.struct("a", "b", "value"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "value"))).alias("x")).select("lang", "x.*")
     numbered = scratch.save(side.select("lang", F.posexplode("sides").alias("a", "s")).select("lang", "a", "s.source"), "numbered")
     pairs = (
