@@ -1,6 +1,6 @@
 """Which words tell the sources of a corpus apart.
 
-Texts are factored into chunks between white space. Each task counts the documents that have a chunk; over the whole
+Texts are factored into chunks between white space, without the marks around them. Each task counts the documents that have a chunk; over the whole
 corpus, each distinct chunk is then cut into terms just once. Most chunks are so rare that no term of theirs can be in
 enough documents. The others' terms are joined back to exact counts of their occurrences in each source, and of distinct
 documents where several chunks share a term. From these follow the smoothed frequencies of each source, their distances,
@@ -9,19 +9,23 @@ and the terms that a source has more of than its language.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.scratch import Scratch
-from quarry.llm.words import slices, words_of
+from quarry.llm.words import Words, slices, words_of
 from quarry.sources.tables import read_table
 
 #: ASCII letters and everything beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Characters that no term has.
+MARKS = string.punctuation + string.digits
 #: Bytes of text whose chunks are counted together.
 BLOCK_BYTES = 12 << 20
 #: Bits of the filter that keeps most chunks of no interest out of the second count, whatever the size of the corpus.
@@ -30,6 +34,13 @@ FILTER_BITS = 1 << 25
 SMOOTHING, SCALE = 5, 1_000_000_000
 
 
+def chunks_of(texts: pa.Array) -> Words:
+    """The chunks of the texts, A-Z in lower case: "Word," and "word" are the same one."""
+    words = words_of(texts, lower=True)
+    bare = pc.ascii_trim(pa.array(words.distinct, pa.string()), characters=MARKS).dictionary_encode()
+    return Words(words.text, bare.indices.to_numpy()[words.code], bare.dictionary.to_pylist())
+
+
 def tally(by: np.ndarray, code: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of ``by`` and ``code`` (below ``width``), and how often each occurs."""
     key, n = np.unique(by.astype(np.int64) * width + code, return_counts=True)
@@ -41,7 +52,7 @@ def count_documents(docs: DataFrame) -> DataFrame:
 
     def counted(batches):
         for rows in slices(batches, "text", BLOCK_BYTES):
-            words, lang = words_of(rows.column("text")), rows.column("lang").dictionary_encode()
+            words, lang = chunks_of(rows.column("text")), rows.column("lang").dictionary_encode()
             text, code, _ = tally(words.text, words.code, len(words.distinct))
             own, code, n = tally(lang.indices.to_numpy()[text], code, len(words.distinct))
             columns = [lang.dictionary.take(pa.array(own)), pa.array(words.distinct, pa.string()).take(pa.array(code)), pa.array(n, pa.int64())]
@@ -68,7 +79,7 @@ def count_occurrences(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
     def counted(batches):
         for rows in slices(batches, "text", BLOCK_BYTES):
-            words = words_of(rows.column("text"))
+            words = chunks_of(rows.column("text"))
             width, distinct = len(words.distinct), pa.array(words.distinct, pa.string())
             place = np.fromiter((xxhash.xxh64_intdigest(w, 42) % FILTER_BITS for w in words.distinct), np.int64, width)  # as Spark hashes
             passes, single = ((bits[place >> 3] >> (place & 7) & 1).astype(bool)[words.code] for bits in (wanted, shared))
@@ -92,7 +103,7 @@ def count_terms(docs: DataFrame, min_docs: int, scratch: Scratch) -> DataFrame:
     ``docs``: text, lang and source without nulls."""
     chunks = scratch.save(count_documents(docs), "chunks")
     cut = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    terms = scratch.save(chunks.join(cut.withColumn("term", F.translate("term", UPPER, LOWER)), "chunk"), "terms")
+    terms = scratch.save(chunks.join(cut, "chunk"), "terms")
     # A term is in as many documents as its most frequent chunk at least, and as all of its chunks at most.
     possible = terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
     possible = possible.select("lang", "term", (F.col("least") < min_docs).alias("shared"))
