@@ -63,6 +63,28 @@ def count_matching(df: DataFrame, cols: Sequence[str], predicate: Callable[[Colu
     return _per_column(df, cols, lambda c: F.coalesce(predicate(c), F.lit(False)), {out: F.count_if})
 
 
+def profile_texts(df: DataFrame, cols: Sequence[str], is_missing: Callable[[Column], Column], number: Callable[[Column], Column]) -> DataFrame:
+    """Per text column: missing cells; how many present ones are a ``number``, and their range; and about how many
+    different texts the present ones hold (HyperLogLog++, standard error 1%). Columns of an empty table count 0."""
+    cols = list(cols)
+    cells = df.select(F.inline(F.array(*[_cells(i, c, col_ref(c)) for i, c in enumerate(cols)])))
+    missing = F.coalesce(is_missing(F.col("cell")), F.lit(True))
+    stats = (
+        cells.select("position", missing.alias("gone"), F.when(~missing, F.col("cell")).alias("text"))
+        .select("position", "gone", "text", number(F.col("text")).alias("value"))
+        .groupBy("position")
+        .agg(
+            F.count_if("gone").alias("missing"),
+            F.count("value").alias("numbers"),
+            F.min("value").alias("min_number"),
+            F.max("value").alias("max_number"),
+            F.approx_count_distinct("text", 0.01).alias("distinct_values"),
+        )
+    )
+    named = df.sparkSession.createDataFrame(list(enumerate(cols)), "position int, column_name string")
+    return named.join(stats, "position", "left").drop("position").na.fill(0, ["missing", "numbers", "distinct_values"])
+
+
 def missing_counts(df: DataFrame, cols: Sequence[str], sentinel: str = ".") -> DataFrame:
     """Per column: cells exactly equal to the sentinel (NULL and '.;.' do not count)."""
     return count_matching(df, cols, lambda c: c == sentinel, "missing_count")

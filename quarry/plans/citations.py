@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_ascii_digits, month_number, strip_inline_tags_in, strip_ws
+from quarry.operators.influence import influence
 from quarry.operators.versions import latest_per_key
 from quarry.sources.xml import with_parsed_xml
 
@@ -432,6 +433,16 @@ def coauthor_pairs(authors: DataFrame, piece_names: int = PAIR_PIECE_NAMES) -> D
     return _count_pairs(a, b)
 
 
+def author_influence(pairs: DataFrame) -> DataFrame:
+    """Standing of each author in the co-author network: name, coauthors and influence.
+
+    ``pairs`` are ``coauthor_pairs``. An author has influence through influential co-authors, the more so the more
+    articles they share. Authors who never share an article are not in the network.
+    """
+    links = pairs.select(F.col("author_a").alias("a"), F.col("author_b").alias("b"), F.col("shared_articles").alias("weight"))
+    return influence(links).select(F.col("node").alias("name"), F.col("links").alias("coauthors"), "influence")
+
+
 def author_career_span(latest: DataFrame) -> DataFrame:
     """Per author name: ``first_year`` and ``last_year`` of publication and ``articles``, the
     number of distinct articles listing the name.
@@ -582,6 +593,10 @@ def coauthor_pairs_job(spark, folder: str) -> DataFrame:
     return coauthor_pairs_of_lists(_latest(spark, folder, ["author_names"]))
 
 
+def author_influence_job(spark, folder: str) -> DataFrame:
+    return author_influence(coauthor_pairs_job(spark, folder))
+
+
 def author_career_span_job(spark, folder: str) -> DataFrame:
     return author_career_span(_latest(spark, folder, ["author_names", "year"]))
 
@@ -681,17 +696,15 @@ def scan_citation_files(spark, paths) -> DataFrame:
     from quarry.operators.ordering import number_in_file_order
     from quarry.sources.xml import scan_xml_records
 
-    records = number_in_file_order(scan_xml_records(spark, paths, "PubmedArticle"), out="record_no")
     r = with_parsed_xml(
-        records.select("file_name", "record_no", "xml"),
-        strip_inline_tags_in(F.col("xml"), "ArticleTitle"),
-        FILE_SCAN_SCHEMA,
-        "r",
+        scan_xml_records(spark, paths, "PubmedArticle"), strip_inline_tags_in(F.col("xml"), "ArticleTitle"), FILE_SCAN_SCHEMA, "r"
     )
     mc = F.col("r.MedlineCitation")
-    return r.select(
+    fields = r.select(
         "file_name",
-        "record_no",
+        "file_path",
+        "split_start",
+        "chunk_id",
         mc["PMID"].alias("pmid"),
         mc["Article"]["ArticleTitle"].alias("title"),
         _count(mc["Article"]["AuthorList"]["Author"]).alias("n_authors"),
@@ -699,3 +712,6 @@ def scan_citation_files(spark, paths) -> DataFrame:
         _count(mc["MeshHeadingList"]["MeshHeading"]).alias("n_mesh"),
         mc["KeywordList"].isNotNull().alias("has_keyword_list"),
     )
+    # Records are numbered after parsing, so that only the fields above are sorted and not the XML.
+    numbered = number_in_file_order(fields, out="record_no")
+    return numbered.select("file_name", "record_no", "pmid", "title", "n_authors", "year", "n_mesh", "has_keyword_list")

@@ -10,6 +10,7 @@ from quarry.functions.numeric import parse_thousands
 from quarry.functions.text import truncate_text
 from quarry.operators import store
 from quarry.operators.versions import latest_per_key
+from quarry.sources.delimited import parse_csv_lines, scan_csv_preamble
 
 # Header of a recall file, in order, and the column name each field is stored under.
 RECALL_FIELDS = [
@@ -35,23 +36,22 @@ PREAMBLE_LINES = 2
 def parse_recall_lines(lines: DataFrame) -> DataFrame:
     """Recall rows from (file_name, line_no, line): preamble and blank lines skipped, RFC 4180
     quoting, missing trailing fields NULL, weights parsed, long texts cut to 255."""
-    csv_schema = ", ".join(f"`{name}` string" for _, name in RECALL_FIELDS)
-    body = lines.where((F.col("line_no") > PREAMBLE_LINES) & (F.trim(F.col("line")) != ""))
-    parsed = body.select(
+    return parse_csv_lines(lines, [name for _, name in RECALL_FIELDS], PREAMBLE_LINES).select(
         "file_name",
         "line_no",
-        F.from_csv(F.col("line"), csv_schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"),
-    )
-    return parsed.select(
-        "file_name",
-        "line_no",
-        F.col("r.Recall_Number").alias("Recall_Number"),
-        F.col("r.Recall_Date").alias("Recall_Date"),
-        F.col("r.Recall_Class").alias("Recall_Class"),
-        truncate_text(F.col("r.Product"), TEXT_WIDTH).alias("Product"),
-        truncate_text(F.col("r.Reason_for_Recall"), TEXT_WIDTH).alias("Reason_for_Recall"),
-        parse_thousands(F.col("r.Pounds_Recalled")).alias("Pounds_Recalled"),
-    ).where(F.col("Recall_Number").isNotNull() & (F.col("Recall_Number") != ""))
+        "Recall_Number",
+        "Recall_Date",
+        "Recall_Class",
+        truncate_text(F.col("Product"), TEXT_WIDTH).alias("Product"),
+        truncate_text(F.col("Reason_for_Recall"), TEXT_WIDTH).alias("Reason_for_Recall"),
+        parse_thousands(F.col("Pounds_Recalled")).alias("Pounds_Recalled"),
+    ).where(F.col("Recall_Number").isNotNull())
+
+
+def scan_recall_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Recall CSV files as published, with a title line above the header: file_name and the six fields as text."""
+    columns = [name for _, name in RECALL_FIELDS]
+    return scan_csv_preamble(spark, path, columns, PREAMBLE_LINES - 1).select("file_name", *columns)
 
 
 def latest_recalls(lines: DataFrame) -> DataFrame:

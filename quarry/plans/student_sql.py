@@ -45,3 +45,9 @@ SELECT * FROM (VALUES (1, 'sex', 'CHAR(1)'), (2, 'age', 'INT'), (3, 'Dalc', 'INT
 STUDENTS_JDBC_ROUND_TRIP_SQL = LOAD_STUDENTS_SQL
 
 SCAN_STUDENTS_CSV_SQL = "SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in SURVEY_COLUMNS) + " FROM survey_rows"
+
+SKIPPED_STUDENT_ROWS_SQL = """
+SELECT school, sex, age, address, Dalc, Walc,
+       CASE WHEN length(school) > 5 THEN 'school' WHEN length(sex) > 1 THEN 'sex' ELSE 'address' END AS reason
+FROM survey_rows WHERE length(school) > 5 OR length(sex) > 1 OR length(address) > 1
+"""

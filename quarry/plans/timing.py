@@ -27,21 +27,9 @@ def parse_timing_log(lines: DataFrame, drop_failed: bool = False) -> DataFrame:
     """Tagged timing lines anywhere in a line: (log_name, line_no, workers, seconds).
 
     The first match in a line counts; elapsed text with more than one colon, and lines
-    without a match, are skipped.  Failed runs are kept unless ``drop_failed`` is set, which
-    skips a timing line that directly follows a non-zero exit message in its log (an
-    equi-join on (log, line number - 1), so no log has to sit in one task).
+    without a match, are skipped.  Failed runs are kept unless ``drop_failed`` is set.
     """
-    parsed = _tagged_lines(lines)
-    if not drop_failed:
-        return parsed
-    failed = lines.where(F.col("line").contains(FAILED_RUN)).select(
-        "log_name", (F.col("line_no") + 1).alias("line_no")
-    )
-    return parsed.join(failed.distinct(), ["log_name", "line_no"], "left_anti")
-
-
-def _tagged_lines(lines: DataFrame) -> DataFrame:
-    return (
+    parsed = (
         lines.where(F.col("line").rlike(TAGGED_TIMING))
         .select(
             "log_name",
@@ -51,6 +39,19 @@ def _tagged_lines(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("seconds").isNotNull() & F.col("workers").isNotNull())
     )
+    return parsed.join(after_failures(lines), ["log_name", "line_no"], "left_anti") if drop_failed else parsed
+
+
+def after_failures(lines: DataFrame) -> DataFrame:
+    """Places (log_name, line_no) of the lines that come right after a non-zero exit message in their log.
+
+    Line numbers may have gaps, so lines are numbered anew within their log. Only their places are sorted for that,
+    and a long log covers many tasks.
+    """
+    places = lines.groupBy("log_name", "line_no").agg(F.max(F.col("line").contains(FAILED_RUN)).alias("reports_failure"))
+    placed = number_within(places, ["log_name"], ["line_no"], out="place")
+    failures = placed.where("reports_failure").select("log_name", (F.col("place") + 1).alias("place"))
+    return placed.join(failures, ["log_name", "place"]).select("log_name", "line_no")
 
 
 def gnu_timing_lines(lines: DataFrame) -> DataFrame:
@@ -71,10 +72,10 @@ def parse_gnu_time_log(lines: DataFrame, start: int = 0) -> DataFrame:
     return number_gnu_runs(gnu_timing_lines(lines), start)
 
 
-def number_gnu_runs(timed: DataFrame, start: int = 0) -> DataFrame:
+def number_gnu_runs(timed: DataFrame, start: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Number GNU timing lines (log_name, line_no, seconds) by line order within each log."""
     ranked = number_within(timed, ["log_name"], ["line_no"], out="workers", start=start)
-    return ranked.select("log_name", F.col("workers").cast("int").alias("workers"), "seconds")
+    return ranked.select("log_name", *keep, F.col("workers").cast("int").alias("workers"), "seconds")
 
 
 def scaling_series(timings: DataFrame) -> DataFrame:
@@ -102,6 +103,21 @@ def all_timings(lines: DataFrame) -> DataFrame:
     return tagged.unionByName(gnu)
 
 
+def run_failures(lines: DataFrame) -> DataFrame:
+    """Failed runs per log and worker count: runs, failed_runs and ok_seconds, the mean time of the others.
+
+    A run failed if the line before its timing line reports a non-zero exit.
+    """
+    tagged = parse_timing_log(lines).select("log_name", "line_no", "workers", "seconds")
+    runs = tagged.unionByName(number_gnu_runs(gnu_timing_lines(lines), keep=("line_no",)))
+    judged = runs.join(after_failures(lines).withColumn("failed", F.lit(True)), ["log_name", "line_no"], "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+    return judged.groupBy("log_name", "workers").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if("failed").alias("failed_runs"),
+        F.avg(F.when(~F.col("failed"), F.col("seconds"))).alias("ok_seconds"),
+    )
+
+
 def write_series(series: DataFrame, path: str) -> DataFrame:
     """Store the series table and return it as stored."""
     series.write.mode("overwrite").parquet(path)
@@ -142,5 +158,9 @@ def scaling_series_job(spark, folder: str) -> DataFrame:
     return write_series(scaling_series(all_timings(_log_lines(spark, folder))), path)
 
 
+def run_failures_job(spark, folder: str) -> DataFrame:
+    return run_failures(_log_lines(spark, folder))
+
+
 def best_worker_count_job(spark, folder: str) -> DataFrame:
     return best_worker_count(scaling_series(all_timings(_log_lines(spark, folder))))

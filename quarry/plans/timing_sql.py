@@ -44,3 +44,19 @@ FROM ({SCALING_SERIES_SQL}) GROUP BY log_name
 TIMING_LOG_STREAM_SQL = SCALING_SERIES_SQL
 
 SCAN_TIMING_LOGS_SQL = "SELECT log_name, line_no, line FROM timing_log_lines"
+
+RUN_FAILURES_SQL = f"""
+WITH placed AS (
+  SELECT *, lag(line) OVER (PARTITION BY log_name ORDER BY line_no) AS earlier FROM timing_log_lines),
+t AS (
+  SELECT log_name, line_no, workers, seconds FROM ({PARSE_TIMING_LOG_SQL})
+  UNION ALL
+  SELECT log_name, line_no, CAST(row_number() OVER (PARTITION BY log_name ORDER BY line_no) - 1 AS INTEGER),
+         TRY_CAST(regexp_extract(line, '{GNU}', 3) AS DOUBLE) * 60 + TRY_CAST(regexp_extract(line, '{GNU}', 4) AS DOUBLE)
+  FROM timing_log_lines WHERE regexp_matches(line, '{GNU}')),
+j AS (SELECT t.*, COALESCE(contains(earlier, 'Command exited with non-zero status'), false) AS failed
+      FROM t JOIN placed USING (log_name, line_no))
+SELECT log_name, workers, count(*) AS runs, count(*) FILTER (failed) AS failed_runs,
+       avg(seconds) FILTER (NOT failed) AS ok_seconds
+FROM j GROUP BY log_name, workers
+"""

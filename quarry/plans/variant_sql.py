@@ -176,3 +176,13 @@ SELECT gene, count(*) AS labelled_lines, CAST(sum(label) AS BIGINT) AS pathogeni
 FROM (SELECT label, unnest(genes) AS gene FROM labelled WHERE label IS NOT NULL)
 GROUP BY gene
 """
+
+RANKSCORE_CORRELATIONS_SQL = (
+    "WITH v AS MATERIALIZED (SELECT " + ", ".join(f"{_num(c)} AS {c}" for c in RANKSCORE_COLUMNS) + " FROM variant_annotations)\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count({a}, {b}) AS n, "
+        f"CASE WHEN min({a}) FILTER ({b} IS NOT NULL) < max({a}) FILTER ({b} IS NOT NULL) "
+        f"AND min({b}) FILTER ({a} IS NOT NULL) < max({b}) FILTER ({a} IS NOT NULL) THEN corr({a}, {b}) END AS correlation FROM v"
+        for a in sorted(RANKSCORE_COLUMNS) for b in sorted(RANKSCORE_COLUMNS) if a < b
+    )
+)

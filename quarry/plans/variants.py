@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import number_or_null, whole_number_or_null
 from quarry.functions.text import col_ref, first_token, null_sentinel
 from quarry.operators import profile
+from quarry.operators.correlation import correlations
 
 LOCUS = ["chr", "pos_1_based", "ref", "alt"]
 RANKSCORE_SUFFIX = "_rankscore"
@@ -225,6 +226,24 @@ def describe_rankscores(df: DataFrame) -> DataFrame:
     return profile.describe_columns(df, rankscore_columns(df), number_or_null)
 
 
+def rankscore_correlations(df: DataFrame) -> DataFrame:
+    """Which predictors agree: the correlation of every pair of rank scores, over the lines that have both."""
+    ranks = rankscore_columns(df)
+    return correlations(df.select(*[number_or_null(col_ref(c)).alias(c) for c in ranks]), ranks)
+
+
+def profile_variant_columns(df: DataFrame) -> DataFrame:
+    """Every column at a glance: missing cells (NULL, empty, 'nan', or only '.' and ';'), numbers with their range, and
+    about how many different values. Numbers are cells that as a whole are one decimal number."""
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+    return profile.profile_texts(
+        df,
+        df.columns,
+        lambda c: c.isNull() | c.rlike(r"^([.;]*|[nN][aA][nN])\z"),
+        lambda c: F.when(c.rlike(number), c.try_cast("double")),
+    )
+
+
 def pred_missing_counts(df: DataFrame) -> DataFrame:
     return profile.missing_counts(df, pred_columns(df), ".")
 
@@ -263,6 +282,42 @@ def top_aaref_rows(df: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(df, "aaref", k, with_scores=True)
 
 
+# Looking up variant calls -------------------------------------------------------------------
+
+#: A locus is frequent when it has more than this share of all lines; so there are at most 1 / FREQUENT of them.
+FREQUENT = 1e-4
+#: Pieces that the lines of a frequent locus are dealt over.
+PIECES = 64
+
+
+def annotate_variant_calls(calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the annotation lines say about each call (``calls``: the locus columns).
+
+    A call matches the lines whose four locus cells equal its own as exact text. Each match gives a row with known
+    true, rs_dbsnp, genename, clinvar_clnsig and avg_rankscore; lines that are identical in all columns count once.
+    A call without a match, or with a NULL in its locus, gives one row with known false. Repeated calls are each kept.
+
+    Wide lines are cut to what the answer needs, with a digest of the whole line, before anything is shuffled. The
+    lines of a frequent locus are dealt over several tasks, its calls go to each of them.
+    """
+    found = ["rs_dbsnp", "genename", "clinvar_clnsig", "avg_rankscore"]
+    digest = F.unhex(F.md5(F.to_json(F.struct(*[col_ref(c) for c in lines.columns]))))
+    narrow = lines.select(
+        *[col_ref(c) for c in LOCUS + found[:3]], avg_rankscore(rankscore_columns(lines)).alias("avg_rankscore"), digest.alias("digest")
+    ).dropDuplicates([*LOCUS, "digest"])
+    sizes = narrow.groupBy(*LOCUS).agg(F.count(F.lit(1)).alias("lines"))
+    often = sizes.where(F.col("lines") > F.lit(FREQUENT * lines.count())).where(F.col("lines") > PIECES).select(*LOCUS, F.lit(PIECES).alias("pieces"))
+    often = F.broadcast(often)  # at most 1 / FREQUENT rows
+
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = narrow.join(often, LOCUS, "left").withColumn("piece", F.pmod(F.xxhash64("digest"), pieces).cast("int")).drop("pieces", "digest")
+    asked = calls.select(*LOCUS).join(often, LOCUS, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("pieces")
+    known = asked.join(dealt, [*LOCUS, "piece"]).select(*LOCUS, F.lit(True).alias("known"), *found)
+    nothing = [F.lit(None).cast(narrow.schema[c].dataType).alias(c) for c in found]
+    unknown = calls.select(*LOCUS).join(sizes.select(*LOCUS), LOCUS, "left_anti").select(*LOCUS, F.lit(False).alias("known"), *nothing)
+    return known.unionByName(unknown)
+
+
 # Catalogue of predictor columns ----------------------------------------------------------
 
 
@@ -324,16 +379,12 @@ def load_variant_annotations(df: DataFrame, out_path: str, max_records_per_file:
 # Pathogenicity model -------------------------------------------------------------------------
 
 
-def held_out(rule: str = "locus_hash", folds: int = 5) -> Column:
-    """Which lines are held out for testing: one fold in ``folds``.
-
-    ``'locus_hash'`` hashes the locus (chr, position, ref, alt), so repeated lines of one
-    variant always fall on the same side; ``'position'`` holds out positions divisible by
-    ``folds``, which selects nothing when every position shares one residue.
-    """
-    if rule == "position":
-        return F.coalesce(whole_number_or_null(col_ref("pos_1_based")) % folds == 0, F.lit(False))
-    return F.pmod(F.xxhash64(*[col_ref(c) for c in LOCUS]), F.lit(folds)) == 0
+def held_out(folds: int = 5) -> Column:
+    """Which lines are held out for testing: those whose position is a whole number with a sum of digits divisible by
+    ``folds``. All lines of one position fall on the same side."""
+    digits = F.split(F.when(col_ref("pos_1_based").rlike(r"^[0-9]+\z"), col_ref("pos_1_based")), "")
+    total = F.aggregate(digits, F.lit(0), lambda a, d: a + F.coalesce(d.try_cast("int"), F.lit(0)))
+    return F.coalesce(total % folds == 0, F.lit(False))
 
 
 def clinical_label() -> Column:
@@ -361,7 +412,7 @@ def gene_pathogenic_share(df: DataFrame) -> DataFrame:
     return per_gene.withColumn("pathogenic_share", F.col("pathogenic_lines") / F.col("labelled_lines"))
 
 
-def labelled_lines(df: DataFrame, holdout: str = "locus_hash") -> DataFrame:
+def labelled_lines(df: DataFrame) -> DataFrame:
     """Lines with a clinical label, their rank scores as numbers and missing-score flags."""
     ranks = rankscore_columns(df)
     label = clinical_label()
@@ -370,13 +421,11 @@ def labelled_lines(df: DataFrame, holdout: str = "locus_hash") -> DataFrame:
         v = number_or_null(col_ref(c))
         feats += [F.coalesce(v, F.lit(0.0)).alias(f"f{i}"), F.when(v.isNull(), 1.0).otherwise(0.0).alias(f"m{i}")]
     return df.select(
-        *[col_ref(c) for c in LOCUS], label.alias("label"), held_out(holdout).alias("held_out"), *feats
+        *[col_ref(c) for c in LOCUS], label.alias("label"), held_out().alias("held_out"), *feats
     ).where(F.col("label").isNotNull())
 
 
-def pathogenicity_classifier(
-    df: DataFrame, max_iter: int = 100, reg: float = 0.01, holdout: str = "locus_hash"
-) -> DataFrame:
+def pathogenicity_classifier(df: DataFrame, max_iter: int = 100, reg: float = 0.01) -> DataFrame:
     """Train a logistic regression on the labelled lines outside the held-out fold and score
     the held-out ones: (locus, label, p_pathogenic).
 
@@ -395,7 +444,7 @@ def pathogenicity_classifier(
     from quarry.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    data = labelled_lines(df, holdout)
+    data = labelled_lines(df)
     feature_cols = [c for c in data.columns if c[0] in "fm" and c[1:].isdigit()]
     assembled = (
         VectorAssembler(inputCols=feature_cols, outputCol="features")
@@ -508,6 +557,14 @@ def count_offset_outliers_job(spark, folder: str) -> DataFrame:
     return count_offset_outliers(_lines(spark, folder))
 
 
+def rankscore_correlations_job(spark, folder: str) -> DataFrame:
+    return rankscore_correlations(_lines(spark, folder))
+
+
+def profile_variant_columns_job(spark, folder: str) -> DataFrame:
+    return profile_variant_columns(_lines(spark, folder))
+
+
 def pred_missing_counts_job(spark, folder: str) -> DataFrame:
     return pred_missing_counts(_lines(spark, folder))
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.text import scan_text_files
+
 
 def string_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -45,13 +48,16 @@ def scan_headerless(spark: SparkSession, path: str, sep: str = "\t", width: int
     return spark.read.option("header", "false").option("sep", sep).option("quote", "").schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, quote: str = '"') -> None:
+def write_csv(
+    df: DataFrame, path: str, sep: str = ",", header: bool = True, quote: str = '"', compression: str = "none"
+) -> None:
     """Write delimited text exactly: cells keep their spaces, NULL and '' become empty fields."""
     (
         df.write.mode("overwrite")
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("quote", quote)
+        .option("compression", compression)
         .option("escape", quote if quote else "\\")
         .option("nullValue", "")
         .option("emptyValue", "")
@@ -67,30 +73,26 @@ def convert_tsv_to_csv(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def scan_tsv_gzip(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """A gzip-compressed tab-separated file (the ``.gz`` suffix picks the codec).
+    """Gzip-compressed tab-separated files (the ``.gz`` suffix picks the codec).
 
-    Gzip does not split, so one task reads the file; the rows are then dealt over all cores
-    so the work after the read runs in parallel.
+    Gzip does not split, so each file is one task; a table in many files is read by as many tasks. For few large files,
+    ``repartition`` the columns that are needed afterwards.
     """
-    df = scan_tsv(spark, path, schema)
-    return df.repartition(spark.sparkContext.defaultParallelism)
-
+    return scan_tsv(spark, path, schema)
 
-def scan_csv_preamble(spark: SparkSession, path: str, columns: Sequence[str], skip: int = 1) -> DataFrame:
-    """CSV files that start with ``skip`` title lines before the header line.
 
-    Lines are numbered per file in file order, the title and header lines dropped, and the
-    rest parsed with RFC 4180 quoting into text ``columns``; blank lines are skipped and
-    missing trailing fields are NULL.
-    """
-    from pyspark.sql import functions as F
+def parse_csv_lines(lines: DataFrame, columns: Sequence[str], skip: int = 0) -> DataFrame:
+    """Records from numbered lines (file_name, line_no, line): the first ``skip`` lines of each file and blank ones
+    give none. Fields are text by position (RFC 4180 quoting, within one line), otherwise unchanged; absent and empty
+    ones are NULL, and those after the last column are left out."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    body = lines.where((F.col("line_no") > skip) & F.col("line").rlike(r"(?U)\S"))
+    record = F.from_csv("line", schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    parsed = body.select("file_name", "line_no", record.alias("r"))
+    return parsed.select("file_name", "line_no", *[F.nullif(F.col("r")[c], F.lit("")).alias(c) for c in columns])
 
-    from quarry.sources.text import scan_text_files
 
-    lines = scan_text_files(spark, path)
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    body = lines.where((F.col("line_no") > skip + 1) & (F.trim("line") != ""))
-    parsed = body.select(
-        "file_name", "line_no", F.from_csv("line", schema, {"quote": '"', "escape": '"'}).alias("r")
-    )
-    return parsed.select("file_name", "line_no", *[F.col("r")[c].alias(c) for c in columns])
+def scan_csv_preamble(spark: SparkSession, path: str, columns: Sequence[str], skip: int = 1) -> DataFrame:
+    """CSV files that start with ``skip`` title lines before the header line, as text ``columns`` by position, with
+    file_name and line_no. Lines are numbered within their file however it is split for reading."""
+    return parse_csv_lines(scan_text_files(spark, path), columns, skip + 1)
