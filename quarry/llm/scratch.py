@@ -7,8 +7,11 @@ import posixpath
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import quarry
 
@@ -43,15 +46,19 @@ class Scratch:
     A written table cuts the lineage: a lost executor costs a reread, never a recomputation, and
     values that depend on partitioning (row numbers, partition numbers) stay as they were written.
     Every object has a folder of its own. A returned DataFrame reads from it, so the last tables stay
-    until the application's checkpoint folder is cleared; ``drop`` removes one that is done with.
+    until the application's checkpoint folder is cleared; ``drop`` removes one that is done with, and ``write_through``
+    removes all that a step has left.
     """
 
+    unfinished: list[Scratch] = []
+
     def __init__(self, spark: SparkSession):
         send_package(spark)
         self.spark = spark
         self.root = posixpath.join(checkpoint_root(spark), f"llm-{uuid.uuid4().hex}")
         self._made: set[str] = set()
         self._count = 0
+        self.unfinished.append(self)
 
     def path(self, name: str) -> str:
         self._count += 1
@@ -66,11 +73,53 @@ class Scratch:
         out._scratch_path = path
         return out
 
+    def write_through(self, step: Callable[[], DataFrame], name: str) -> DataFrame:
+        """Save what ``step`` returns, then remove every table that it made on the way."""
+        before = len(self.unfinished)
+        out = self.save(step(), name)
+        for scratch in self.unfinished[before:]:
+            scratch.keep()
+        del self.unfinished[before:]
+        return out
+
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that ``save`` of this object returned."""
-        for table in tables:
-            path = getattr(table, "_scratch_path", None)
-            if path in self._made:
-                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
-                self._made.discard(path)
+        self._remove({getattr(table, "_scratch_path", None) for table in tables})
+
+    def keep(self, *tables: DataFrame) -> None:
+        """Remove all tables of this object but these."""
+        self._remove(self._made - {getattr(table, "_scratch_path", None) for table in tables})
+
+    def _remove(self, paths: set[str]) -> None:
+        for path in paths & self._made:
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            self._made.discard(path)
+
+
+def number_rows(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``docs`` in one column, doc, with ``ROW``, which tells them apart and stays the same whenever they
+    are read.
+
+    Rows of a Parquet table are known by their file and their place in it, however it is split. Anything else is
+    written first.
+    """
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():  # a table, not the outcome of a query
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+        try:
+            return docs.select(doc, place.alias(ROW))
+        except AnalysisException:  # no table of files with numbered rows
+            pass
+    return scratch.save(docs.select(doc, F.monotonically_increasing_id().alias(ROW)), "numbered")
+
+
+def leave_out(numbered: DataFrame, gone: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of a table from ``number_rows`` except those whose ``ROW`` is among ``gone`` (row).
+
+    The list of what goes is narrow and written first, so Spark knows its size: it sends a short list to all tasks, and
+    only a long one makes it shuffle the texts.
+    """
+    listed = scratch.save(gone.select(F.col("row").alias(ROW)), "gone")
+    scratch.keep(listed, numbered)
+    return numbered.join(listed, ROW, "left_anti").select("doc.*")
