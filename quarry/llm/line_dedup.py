@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.scratch import ROW, Scratch
+from quarry.llm.scratch import ROW, Scratch, number_rows
 from quarry.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,6 +60,15 @@ def _repeated(rows: DataFrame, keys: list[str], at: str) -> DataFrame:
     return rows.join(parts.select(*keys, "part").join(wholes.drop("last"), keys), [*keys, "part"])
 
 
+def _edges(cut: Column) -> tuple[Column, Column]:
+    """The runs in an ascending list of line numbers: ``begins`` (the first line of each, then one beyond any text) and
+    ``ends`` (0, then the line after each)."""
+    begins = F.filter(cut, lambda x, i: F.coalesce(F.get(cut, i - 1) != x - 1, F.lit(True)))
+    ends = F.filter(cut, lambda x, i: F.coalesce(F.get(cut, i + 1) != x + 1, F.lit(True)))
+    last = F.array(F.lit(2**31 - 1))
+    return F.concat(begins, last).alias("begins"), F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + 1)).alias("ends")
+
+
 def drop_repeated_lines(docs: DataFrame, window: int = 3, long_words: int = 20) -> DataFrame:
     """Cut repeated runs of lines out of ``docs`` (doc_id, text).
 
@@ -70,18 +79,19 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, long_words: int = 20)
     Lines count as equal when two 64-bit hashes are.
     """
     scratch = Scratch(docs.sparkSession)
-    numbered = scratch.save(docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", "text"), "documents")
+    numbered = number_rows(docs, scratch)
     lines = F.split("text", "\n")
     stretches = scratch.save(
-        numbered.where("text is not null")
+        numbered.select(F.col(ROW).alias("row"), "doc.doc_id", "doc.text")
+        .where("text is not null")
         .select(
-            F.col(ROW).alias("row"),
+            "row",
             "doc_id",
             F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
             F.transform(lines, lambda x: F.xxhash64(F.lit(1), x)).alias("checks"),
             F.transform(lines, lambda x: F.regexp_count(x, F.lit(WORD))).alias("words"),
         )
-        .select("row", "doc_id", F.pmod("row", F.lit(PARTS)).cast("int").alias("part"), F.inline(_stretches(window, long_words))),
+        .select("row", "doc_id", F.pmod(F.xxhash64("row"), F.lit(PARTS)).cast("int").alias("part"), F.inline(_stretches(window, long_words))),
         "stretches",
     )
     matched = scratch.save(_repeated(stretches, ["print"], "print_at").drop("first", "print_at"), "matched")
@@ -90,15 +100,18 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, long_words: int = 20)
         .where("row != first.row or at != first.at")
         .select("row", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("at"))
         .groupBy("row")
-        .agg(F.collect_set("at").alias("cut"))
-        .withColumnRenamed("row", ROW)
+        .agg(F.array_sort(F.collect_set("at")).alias("cut"))
+        .select(F.col("row").alias(ROW), F.size("cut").alias("removed"), *_edges(F.col("cut")))
     )
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("cut", i))
-    return numbered.join(scratch.save(repeated, "cuts"), ROW, "left").select(
+    cuts = scratch.save(repeated, "cuts")
+    scratch.keep(cuts, numbered)
+    # What stays lies between the end of one run and the beginning of the next.
+    gap = F.transform("ends", lambda end, i: F.slice(lines, end + 1, F.get("begins", i) - end))
+    return numbered.join(cuts, ROW, "left").select("doc.doc_id", F.col("doc.text").alias("text"), "removed", "begins", "ends").select(
         "doc_id",
         F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).alias("lines"),
-        F.coalesce(F.when(F.col("cut").isNotNull(), F.size("cut")), F.lit(0)).alias("removed"),
-        F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.coalesce("removed", F.lit(0)).alias("removed"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(gap), "\n")).alias("text"),
     )
 
 
