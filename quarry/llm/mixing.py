@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.scratch import ROW, Scratch
+from quarry.llm.scratch import ROW, Scratch, number_rows
 from quarry.llm.totals import running_total
 from quarry.sources.tables import read_table
 
@@ -46,12 +46,12 @@ def source_targets(sources: DataFrame, scratch: Scratch, share: float, max_repea
 
 
 def mix_schedule(
-    rows: DataFrame, sources: DataFrame, scratch: Scratch, block_words: int = 1024, seed: int = 7
+    rows: DataFrame, sources: DataFrame, scratch: Scratch, block_words: int = 1024
 ) -> DataFrame:
     """Return the mix as (slot, source_no, pass, row, first_word, words): in ``slot`` order, which words of
     which document the mix takes, and in which pass over the source.
 
-    ``rows`` has (row, source_no, size), ``sources`` (source_no, source_size, target), with no nulls.
+    ``rows`` has (row, source_no, size, draw: decides the order in which documents are taken), ``sources`` (source_no, source_size, target), with no nulls.
     Documents without words and sources with a target under one word take no part.
     """
     width = F.lit(int(block_words))
@@ -93,7 +93,7 @@ def mix_schedule(
         .withColumn("block", F.explode(F.expr(f"sequence(lo div {block_words}, (hi - 1) div {block_words})")))
         .select("source_no", "block", "slot", "pass", "lo", "hi")
     )
-    shuffled = rows.where("size > 0").select("row", "source_no", "size", F.xxhash64("row", F.lit(seed)).alias("draw"))
+    shuffled = rows.where("size > 0").select("row", "source_no", "size", "draw")
     documents = (
         running_total(shuffled, scratch, "size", ["draw", "row"], "doc_lo", ["source_no"])
         .withColumn("doc_hi", F.col("doc_lo") + F.col("size"))
@@ -115,19 +115,25 @@ def mix_sources(
     share: float = 1.5,
     max_repeats: float = 2.0,
     block_words: int = 1024,
+    seed: int = 7,
+    row: str | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Say how much of each document a weighted mix takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Sources in code point order, null last, get
     ``weights`` in turn. Returns one row per input row: row (a number of its own), doc_id, size,
-    source_size, target (its source's) and taken, all in words. Repeated rows count each on their own;
-    documents without words get taken 0, and an empty table gives an empty result.
+    source_size, target (its source's) and taken, all in words, and first_slot, the place in the schedule from which on
+    the document is used. Documents are drawn by a hash of doc_id and text, so the mix doesn't depend on how the table
+    is partitioned; repeated rows count each on their own. Documents without words get taken 0 and no slot, and an
+    empty table gives an empty result. ``row`` names a column that already tells rows apart.
     """
-    scratch = Scratch(docs.sparkSession)
+    scratch = scratch or Scratch(docs.sparkSession)
     sized = scratch.save(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
             "doc_id",
+            F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed), "text").alias("draw"),
             F.col("source").isNull().alias("no_source"),
             F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
             word_count(F.col("text")).alias("size"),
@@ -140,13 +146,13 @@ def mix_sources(
     sources = scratch.save(numbered.withColumn("weight", weight), "sources")
     sources = scratch.save(source_targets(sources, scratch, share, max_repeats), "targets")
     rows = sized.join(sources, ["no_source", "source"]).select(
-        "row", "doc_id", "source_no", "size", "source_size", "target"
+        "row", "doc_id", "source_no", "size", "source_size", "target", "draw"
     )
     rows = scratch.save(rows, "rows")
     mix = mix_schedule(rows, sources, scratch, block_words)
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return rows.join(taken, "row", "left").select(
-        "row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 
@@ -155,15 +161,17 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     rounded to whole documents, so that no text is cut.
     """
     scratch = Scratch(docs.sparkSession)
-    kept = scratch.save(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
-    taken = mix_sources(kept.select(F.col(ROW).alias("doc_id"), "text", "source"), **options)
+    numbered = number_rows(docs, scratch)
+    taken = mix_sources(numbered.select(ROW, "doc.doc_id", "doc.text", "doc.source"), row=ROW, scratch=scratch, **options)
     repeats = taken.where("taken > 0").select(
-        F.col("doc_id").alias(ROW), F.round(F.col("taken") / F.col("size")).cast("int").alias("_llm_times")
+        F.col("row").alias(ROW), F.round(F.col("taken") / F.col("size")).cast("int").alias("times")
     )
+    repeats = scratch.save(repeats.where("times > 0"), "repeats")
+    scratch.keep(repeats, numbered)
     return (
-        kept.join(repeats.where("_llm_times > 0"), ROW)
-        .withColumn("_llm_copy", F.explode(F.sequence(F.lit(1), F.col("_llm_times"))))
-        .select(*docs.columns)
+        numbered.join(repeats, ROW)
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("doc.*")
     )
 
 
