@@ -11,13 +11,15 @@ a word counts once in a text, as the weights tell how many texts have it and not
 from __future__ import annotations
 
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.llm.scratch import ROW, Scratch
+from quarry.llm.scratch import Scratch
 from quarry.llm.words import Words, slices, words_of
 from quarry.sources.tables import read_table
 
@@ -122,7 +124,6 @@ def find_passages(docs: DataFrame, known: np.ndarray, weights: np.ndarray, keep:
     """Scan whole texts. Returns ``keep`` and, per row: passages (first, after, excess: all that stand above
     chance), chance (the logarithm of the number of words), top (the largest weight of a word), and with each
     word counted once in the text, best (the best passage's score) and total (the scores of all passages)."""
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     kind = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64()), ("excess", pa.float64())]))
 
     def scan(batches):
@@ -150,8 +151,10 @@ def find_passages(docs: DataFrame, known: np.ndarray, weights: np.ndarray, keep:
                 names=[*keep, "best", "chance", "total", "top", "passages"],
             )
 
-    schema = f"{kinds}, best double, chance double, total double, top double, passages array<struct<first:long,after:long,excess:double>>"
-    return docs.select(*keep, "text").mapInArrow(scan, schema)
+    spans = "passages array<struct<first:long,after:long,excess:double>>"
+    found = T.StructType.fromDDL(f"best double, chance double, total double, top double, {spans}")
+    schema = T.StructType([*(docs.schema[c] for c in keep), *found])
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(scan, schema)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -168,44 +171,70 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, row: str | None = None) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text) as ``labels`` (doc_id, toxic 0 or 1) marks toxicity.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Weights of toxic words by their keys (ascending), and the curve that turns what a scan finds into a score."""
 
-    Returns one row per input row: row, doc_id, held_out, score (0 to 1), predicted (1 from ``threshold``
-    on) and passages, the significant toxic ones in words. Learns from at most ``LABELLED`` labels outside
-    the held-out quarter; null labels are ignored, contradicting ones count as toxic. Texts that are null,
-    empty or without toxic words score low. Without any labels every score is 0.
-    """
+    keys: np.ndarray
+    weights: np.ndarray
+    curve: np.ndarray
+
+    def scan(self, docs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        """``keep``, passages and score for every whole text of ``docs``, in one pass without a shuffle."""
+        found = find_passages(docs, self.keys, self.weights, keep)
+        logit = sum((f * F.lit(float(w)) for f, w in zip(features(), self.curve, strict=True)), F.lit(0.0))
+        return found.select(*keep, "passages", (1 / (1 + F.exp(-logit))).alias("score"))
+
+
+def features() -> list[Column]:
+    """What the score depends on: how far the best passage stands above chance, the scores of the best one and of all,
+    and the largest weight of a word. Length only counts where there are toxic words; all other texts score alike."""
+    excess = F.greatest(F.lit(0.0), F.col("best") - F.col("chance"))
+    chance = F.when(F.col("top") > 0, F.col("chance")).otherwise(0.0)
+    return [F.lit(1.0), F.log1p(excess), F.log1p("best"), F.log1p("total"), F.log1p("top"), chance]
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> ToxicityModel:
+    """Learn from at most ``labelled`` labels outside the held-out quarter, and from the word counts of all ``docs``.
+    Null labels are ignored, contradicting ones count as toxic. Without any labels every score is 0."""
     scratch = Scratch(docs.sparkSession)
     sample = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(LABELLED)
+        .limit(labelled)
     )
     sample = scratch.save(sample, "labels")
-    known = F.broadcast(sample)  # at most LABELLED rows
-    numbered = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "text")
-    counts = scratch.save(count_words(numbered.join(known, "doc_id", "left")), "counts")
-    weights = toxic_words(counts).orderBy("key").toPandas()  # from at most LABELLED texts
-    scanned = scratch.save(find_passages(numbered, weights["key"].to_numpy(), weights["weight"].to_numpy(), ("row", "doc_id")), "passages")
-
-    # Length only counts where there are toxic words; all other texts score alike.
-    features = [F.lit(1.0), F.log1p("best"), F.log1p("total"), F.log1p("top"), F.when(F.col("top") > 0, F.col("chance")).otherwise(0.0)]
-    seen = scanned.join(known, "doc_id").select(*[f.alias(f"x{k}") for k, f in enumerate(features)], "toxic").toPandas()
-    curve = fit_curve(seen.iloc[:, :-1].to_numpy(float), seen["toxic"].to_numpy(float)) if len(seen) else [-30.0] + [0.0] * 4
-    logit = sum((f * F.lit(float(w)) for f, w in zip(features, curve, strict=True)), F.lit(0.0))
-    return scanned.select("row", "doc_id", held_out(F.col("doc_id")).alias("held_out"), (1 / (1 + F.exp(-logit))).alias("score"), "passages").withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int")
+    known = F.broadcast(sample)  # at most ``labelled`` rows
+    texts = docs.select("doc_id", "text")
+    counts = scratch.save(count_words(texts.join(known, "doc_id", "left")), "counts")
+    weights = toxic_words(counts).orderBy("key").toPandas()  # from at most ``labelled`` texts
+    keys, weights = weights["key"].to_numpy(), weights["weight"].to_numpy()
+    found = find_passages(texts.join(known, "doc_id"), keys, weights, ("toxic",))
+    seen = found.select(*[f.alias(f"x{k}") for k, f in enumerate(features())], "toxic").toPandas()
+    scratch.drop(sample, counts)
+    curve = fit_curve(seen.iloc[:, :-1].to_numpy(float), seen["toxic"].to_numpy(float)) if len(seen) else np.array([-30.0] + [0.0] * (len(features()) - 1))
+    return ToxicityModel(keys, weights, curve)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Score every whole text of ``docs`` (doc_id, text) as ``labels`` (doc_id, toxic 0 or 1) marks toxicity.
+
+    Returns one row per input row, repeated ones too: doc_id, held_out, score (0 to 1), predicted (1 from ``threshold``
+    on) and passages, the significant toxic ones in words. Texts that are null, empty or without toxic words score low.
+    """
+    scored = learn_toxicity(docs, labels).scan(docs.select("doc_id", "text"), ("doc_id",))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "passages"
     )
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Return the rows of ``docs`` that score below ``threshold``, all columns unchanged."""
-    numbered = Scratch(docs.sparkSession).save(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
-    stays = score_toxicity(numbered, labels, threshold, ROW).where("predicted = 0").select(F.col("row").alias(ROW))
-    return numbered.join(stays, ROW, "left_semi").select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    scored = learn_toxicity(docs, labels).scan(docs.select("text", others), ("text", "others"))
+    return scored.where(F.col("score") < threshold).select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def score_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
