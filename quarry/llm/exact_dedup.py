@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.scratch import ROW, Scratch
+from quarry.llm.scratch import ROW, Scratch, leave_out, number_rows
 from quarry.sources.tables import read_table
 
 FAN_IN, LEVELS = 16, 3
 
 
-def find_copies(docs: DataFrame, keep: str = "largest", row: str | None = None) -> DataFrame:
+def find_copies(docs: DataFrame, keep: str = "largest", row: str | None = None, scratch: Scratch | None = None) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose texts are equal without any change.
 
     Returns one row per input row: row (a number of its own), doc_id, keep_id, group_size, kept and
@@ -28,7 +28,7 @@ def find_copies(docs: DataFrame, keep: str = "largest", row: str | None = None)
     """
     if keep not in ("largest", "smallest"):
         raise ValueError(f"keep must be largest or smallest, not {keep!r}")
-    scratch = Scratch(docs.sparkSession)
+    scratch = scratch or Scratch(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = scratch.save(
         docs.select(
@@ -72,9 +72,10 @@ def find_copies(docs: DataFrame, keep: str = "largest", row: str | None = None)
 
 def drop_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """Return ``docs`` with one row of each group of equal texts, all columns unchanged."""
-    numbered = Scratch(docs.sparkSession).save(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
-    stays = find_copies(numbered, keep, row=ROW).where("kept").select(F.col("row").alias(ROW))
-    return numbered.join(stays, ROW, "left_semi").select(*docs.columns)
+    scratch = Scratch(docs.sparkSession)
+    numbered = number_rows(docs, scratch)
+    found = find_copies(numbered.select(ROW, "doc.doc_id", "doc.text"), keep, ROW, scratch)
+    return leave_out(numbered, found.where("not kept"), scratch)
 
 
 def find_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.scratch import ROW, Scratch
+from quarry.llm.scratch import ROW, Scratch, leave_out, number_rows
 from quarry.llm.words import runs, slices, words_of
 from quarry.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 def describe(docs: DataFrame, n: int) -> DataFrame:
     """For each row: row, doc_id, grams (the set's size) and node (its digest). Besides, rows with row null:
     grams is how often the n-gram ``node`` occurs among those that a task gathered, if that is common."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    row_kind, kind = (docs.schema[c].dataType.simpleString() for c in ("row", "doc_id"))
 
     def described(batches):
         held, texts = [], 0
@@ -79,12 +79,12 @@ def describe(docs: DataFrame, n: int) -> DataFrame:
             return output(None, None, often[some], gram[some].astype(np.int64), int(some.sum()))
 
         def output(row, doc_id, grams, node, size):
-            columns = [row if row is not None else pa.nulls(size, pa.int64()), doc_id if doc_id is not None else pa.nulls(size, ids[0])]
+            columns = [row if row is not None else pa.nulls(size, ids[0]), doc_id if doc_id is not None else pa.nulls(size, ids[1])]
             return pa.RecordBatch.from_arrays([*columns, pa.array(grams, pa.int64()), pa.array(node, pa.int64())], names=["row", "doc_id", "grams", "node"])
 
-        ids = [pa.int64()]
+        ids = []
         for rows in slices(batches, "text"):
-            ids[0] = rows.column("doc_id").type
+            ids[:] = rows.column("row").type, rows.column("doc_id").type
             grams, begin, digest = ngram_sets(rows.column("text"), n)
             yield output(rows.column("row"), rows.column("doc_id"), np.diff(begin), digest, len(digest))
             held.append(grams)
@@ -95,7 +95,7 @@ def describe(docs: DataFrame, n: int) -> DataFrame:
         if held:
             yield common()
 
-    return docs.select("row", "doc_id", "text").mapInArrow(described, f"row long, doc_id {kind}, grams long, node long")
+    return docs.select("row", "doc_id", "text").mapInArrow(described, f"row {row_kind}, doc_id {kind}, grams long, node long")
 
 
 def sketch(grams: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -263,16 +263,18 @@ def whole_sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("text", "node", "team").mapInArrow(sets, "node long, team long, set binary")
 
 
-def join_ngrams(docs: DataFrame, n: int = 3, percent: int = 90, row: str | None = None) -> DataFrame:
+def join_ngrams(
+    docs: DataFrame, n: int = 3, percent: int = 90, row: str | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose sets of word ``n``-grams are similar.
 
     Two rows link when the sets' intersection has at least ``percent`` hundredths of their union. Returns one
     row per input row: row, doc_id, n_shingles (the set's size) and component_id (the smallest doc_id that
     links reach, its own included). Rows without words link with nothing. Equal sets are compared once. N-grams
     are told apart by 52-bit hashes, sets by 64-bit ones. The sketches, which only save comparisons, miss a
-    similar pair in fewer than one of 10^8 cases.
+    similar pair in fewer than one of 10^8 cases. Rows with a null doc_id give no links: they are in no group but their own.
     """
-    scratch = Scratch(docs.sparkSession)
+    scratch = scratch or Scratch(docs.sparkSession)
     numbered = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", "text")
     described = scratch.save(describe(numbered, n), "sets")
     rows, grams = described.where("row is not null"), described.where("row is null")
@@ -306,11 +308,11 @@ def join_ngrams(docs: DataFrame, n: int = 3, percent: int = 90, row: str | None
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Return ``docs`` with one row of each group of similar texts, all columns unchanged: the first row with
     the group's smallest doc_id. Rows with a null doc_id or without words all stay."""
-    numbered = Scratch(docs.sparkSession).save(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
-    found = join_ngrams(numbered, n, percent, ROW)
-    stays = found.where("doc_id = component_id and n_shingles > 0").groupBy("component_id").agg(F.min("row").alias(ROW))
-    others = found.where("doc_id is null or n_shingles = 0").select(F.col("row").alias(ROW))
-    return numbered.join(stays.select(ROW).union(others), ROW, "left_semi").select(*docs.columns)
+    scratch = Scratch(docs.sparkSession)
+    numbered = number_rows(docs, scratch)
+    found = scratch.save(join_ngrams(numbered.select(ROW, "doc.doc_id", "doc.text"), n, percent, ROW, scratch).where("doc_id is not null and n_shingles > 0"), "found")
+    stays = found.where("doc_id = component_id").groupBy("component_id").agg(F.min("row").alias("row"))
+    return leave_out(numbered, found.join(stays.select("row"), "row", "left_anti"), scratch)
 
 
 def join_ngrams_job(spark: SparkSession, folder: str) -> DataFrame:
