@@ -7,6 +7,7 @@ weights, and the result is packed. Each stage reads what the one before it wrote
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,5 +59,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder`` and return where each piece was packed."""
     scratch, docs = Scratch(spark), read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, folder), name.replace(" ", "-"))
+        before, docs = docs, scratch.write_through(partial(stage, spark, docs, folder), name.replace(" ", "-"))
+        scratch.drop(before)
     return docs
