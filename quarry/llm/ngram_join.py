@@ -283,11 +283,13 @@ def join_ngrams(
     common = np.sort(common.toPandas()["node"].to_numpy(np.int64)).astype(np.uint64)  # bounded, see COMMON
 
     entries = first_grams(numbered, n, percent, common)
-    teams = connected_components(candidates(entries, percent, scratch), scratch).withColumnRenamed("component", "team")
+    search = Scratch(docs.sparkSession)  # for what is done with as soon as a step is
+    teams = connected_components(candidates(entries, percent, search), search).withColumnRenamed("component", "team")
     teams = scratch.save(teams, "teams")
+    search.keep()
     classes = scratch.save(rows.where("grams > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
     chosen = classes.join(teams, "node")
-    whole = scratch.save(whole_sets(numbered.select("doc_id", "text").join(chosen, "doc_id"), n), "whole-sets")
+    whole = search.save(whole_sets(numbered.select("doc_id", "text").join(chosen, "doc_id"), n), "whole-sets")
     parts = F.ceil(F.col("count") / BLOCK).cast("int")
     dealt = (
         whole.join(teams.groupBy("team").count(), "team")
@@ -295,11 +297,15 @@ def join_ngrams(
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("team", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "node", "set")
     )
-    reached = connected_components(scratch.save(verify(dealt, percent), "links"), scratch)
+    links = scratch.save(verify(dealt, percent), "links")
+    search.drop(whole)
+    reached = connected_components(links, search)
     found = classes.join(reached, "node")
     firsts = found.groupBy("component").agg(F.min("doc_id").alias("first"))
     linked = classes.join(found.join(firsts, "component").select("node", "first"), "node", "left")
     linked = scratch.save(linked.select("node", F.coalesce("first", "doc_id").alias("component_id")), "components")
+    search.keep()
+    scratch.drop(teams, classes, links)
     joined = rows.where("grams > 0").join(linked, "node").select("row", "doc_id", "grams", "component_id")
     alone = rows.where("grams = 0").select("row", "doc_id", "grams", F.col("doc_id").alias("component_id"))
     return joined.union(alone).withColumnRenamed("grams", "n_shingles")
