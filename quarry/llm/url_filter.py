@@ -10,6 +10,7 @@ and judging a page needs a few bit tests, no join.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from quarry.llm.scratch import Scratch
 from quarry.sources.tables import read_table
 
-#: Largest filter of a level, in bits: it travels with the query, so a longer rule list is refused.
-MAX_BITS = 1 << 26
+#: Rules judged in one pass over the pages. Their filters travel with the query, a few bytes for each rule, so
+#: this bounds their size to some MB. A longer list takes more passes.
+RULES_AT_ONCE = 1 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: (host, start of the path, action)
@@ -54,8 +56,6 @@ def bloom_level(keys: DataFrame, n: int, wrong: float, seed: int) -> Level:
     """Build a filter over the ``n`` keys of column ``key`` that lets others through at rate ``wrong``."""
     hashes = max(1, round(-math.log2(wrong)))
     bits = 64 * math.ceil(max(1, n) * hashes / math.log(2) / 64)
-    if bits > MAX_BITS:
-        raise ValueError(f"{n} keys need a filter of {bits} bits; the most is {MAX_BITS}")
     seeds = tuple(range(seed * 64, seed * 64 + hashes))
     at = F.explode(F.array(*[F.pmod(F.xxhash64("key", F.lit(s)), F.lit(bits)) for s in seeds]))
     set_words = (
@@ -104,47 +104,60 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every key that could list this page: the host or a domain above it, with the path's first characters
-    for each length that some rule's path has."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
-    starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.left(path, F.lit(n))) for n in lengths]), lambda p: p.isNotNull())
-    return F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
-
+def rule_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+    """Every key that could list this page. ``shapes`` holds, for each kind of rule, how many labels its host
+    and how many characters its path has: only the domain and the start of the path of that length can match."""
+    labels = F.size(F.split(host, r"\."))
+    keys = [
+        F.when((labels >= n) & (F.length(path) >= m), F.concat(F.substring_index(host, ".", -n), F.left(path, F.lit(m))))
+        for n, m in shapes
+    ]
+    return F.array_compact(F.array(*keys))
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
-    """Return page_id, host, path, rule and verdict ("allow" or "block") for every row of ``pages``.
 
-    A rule (host, start of the path, action) fits its host and all subdomains; of several, the longest
-    decides. A page that no rule fits is on no list: rule is null and the verdict "allow".
-    """
-    if not rules:
-        raise ValueError("at least one rule is needed")
-    spark = pages.sparkSession
-    scratch = Scratch(spark)
-    host, path = split_url(F.col("url"))
-    lengths = sorted({len(p) for _, p, _ in rules})
-    split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    keys = split.select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
+def fitting_rule(split: DataFrame, rules: list[tuple[str, str, str]], scratch: Scratch) -> Column:
+    """The longest of ``rules`` that fits a row of ``split`` (host, path): a struct of length, rule and action, or null."""
+    shapes = sorted({(h.count(".") + 1, len(p)) for h, p, _ in rules})
+    candidates = rule_keys(F.col("host"), F.col("path"), shapes)
+    keys = split.select(F.explode(candidates).alias("key"))
     lists = {
         action: build_cascade(
-            spark.createDataFrame([(h + p,) for h, p, a in rules if a == action], "key string"), keys, scratch, seed
+            split.sparkSession.createDataFrame([(h + p,) for h, p, a in rules if a == action], "key string"), keys, scratch, seed
         )
         for action, seed in (("block", 1), ("allow", 101))
     }
     listed = F.transform(
-        rule_keys(F.col("host"), F.col("path"), lengths),
+        candidates,
         lambda k: F.struct(
             F.length(k).alias("length"),
             k.alias("rule"),
             F.when(in_cascade(k, lists["block"]), "block").when(in_cascade(k, lists["allow"]), "allow").alias("action"),
         ),
     )
-    longest = F.array_max(F.filter(listed, lambda x: x["action"].isNotNull()))
-    return split.withColumn("fits", longest).select(
+    return F.array_max(F.filter(listed, lambda x: x["action"].isNotNull()))
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, at_once: int = RULES_AT_ONCE) -> DataFrame:
+    """Return page_id, host, path, rule and verdict ("allow" or "block") for every row of ``pages``.
+
+    A rule (host, start of the path, action) fits its host and all subdomains; of several, the longest
+    decides, and of two equal ones with different actions the blocking one. A page that no rule fits is on no
+    list: rule is null and the verdict "allow". Repeated rows are judged each; other columns are left out.
+    Lists of more than ``at_once`` rules are applied part by part, with the same result.
+    """
+    if not rules:
+        raise ValueError("at least one rule is needed")
+    scratch = Scratch(pages.sparkSession)
+    host, path = split_url(F.col("url"))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"))
+    for at in range(0, len(rules), at_once):
+        if at:
+            judged = scratch.save(judged, "judged")
+        fits = fitting_rule(judged, list(rules[at : at + at_once]), scratch)
+        if at:
+            fits = F.array_max(F.array("fits", fits))
+        judged = judged.withColumn("fits", fits)
+    return judged.select(
         "page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.action", F.lit("allow")).alias("verdict")
     )
 

@@ -1,5 +1,7 @@
 """Token files, packing, token counts, mixing, URL rules and toxicity on made-up rows."""
 
+import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -109,6 +111,31 @@ def test_longest_url_rule_decides(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def plain_verdict(url, rules):
+    """The longest rule that fits, by comparing the url with every rule."""
+    rest = (url or "").partition("://")[2]
+    host = re.match(r"[^/?#]*", rest)[0]
+    path = re.match(r"[^?#]*", rest[len(host) :])[0]
+    host = host.translate({c: c + 32 for c in range(65, 91)})
+    fits = [(len(h + p), h + p, a) for h, p, a in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+    return max(fits)[1:] if fits else (None, "allow")
+
+
+def test_url_rules_match_a_plain_comparison(spark):
+    rng = random.Random(5)  # made-up hosts and paths of few parts, so that many rules overlap
+    hosts = [".".join(rng.choices("abc", k=n)) for n in (1, 2, 3, 4) for _ in range(25)]
+    paths = ["/" + "/".join(rng.choices(["x", "y", "xy"], k=n)) for n in (1, 2, 3) for _ in range(10)]
+    rules = [(rng.choice(hosts), rng.choice([*paths, "/", ""]), rng.choice(["allow", "block"])) for _ in range(60)]
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}?q" for _ in range(1500)]
+    urls += [None, "", "a.b/x", "http://", "http://A.b", "http://.a/x", "http://a./x", "http://a..b/x", "http://" + "a." * 20_000 + "b/x"]
+    pages = spark.createDataFrame([*enumerate(urls), (0, urls[0])], "page_id long, url string")
+    want = {i: plain_verdict(u, rules) for i, u in enumerate(urls)}
+    for at_once in (1000, 25):  # in one pass and in three
+        found = judge_urls(pages, rules, at_once).collect()
+        assert len(found) == len(urls) + 1
+        assert {r.page_id: (r.rule, r.verdict) for r in found} == want
+
+
 def test_passages_are_maximal():
     weights = np.array([-1, 2, -0.5, 2, -5, 1, -1, 0.5])
     assert passages(weights) == [(1, 4, 3.5), (5, 6, 1.0), (7, 8, 0.5)]
