@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,20 +80,20 @@ def assign_ids(
     )
 
 
-def number_within(
+def running_total(
     df: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[str],
-    out: str = "rank",
-    start: int = 1,
+    value: Column | str,
+    out: str = "total",
     pieces: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: each row's position (from ``start``) within its ``group_by`` group, in
-    ascending ``order_by`` order, without putting a whole group into one task.
+    """Add ``out``: the sum of ``value`` over a row and all before it in its ``group_by`` group, in ascending
+    ``order_by`` order, without putting a whole group into one task.
 
     Rows are range-partitioned on group and order columns together, so one very large group
-    is spread over several tasks; rows are numbered inside each (task, group) piece, and the
-    per-piece counts (a table of at most pieces + groups rows) give each piece its offset.
+    is spread over several tasks; totals run inside each (task, group) piece, and the
+    per-piece sums (a table of at most pieces + groups rows) give each piece its offset.
     """
     group_by, order_by = list(group_by), list(order_by)
     spark = df.sparkSession
@@ -101,16 +101,30 @@ def number_within(
     from quarry.session import checkpoint_root
 
     checkpoint_root(spark)
+    value = F.col(value) if isinstance(value, str) else value
     ranged = df.repartitionByRange(n, *group_by, *order_by).withColumn("_piece", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_by, "_piece").orderBy(*order_by))
-    )
-    sizes = ranged.groupBy(*group_by, "_piece").agg(F.count(F.lit(1)).alias("_rows"))
+    so_far = Window.partitionBy(*group_by, "_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(so_far))
+    sums = ranged.groupBy(*group_by, "_piece").agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(*group_by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_by, "_piece", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = sums.select(*group_by, "_piece", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
     return (
         local.join(offsets, [*group_by, "_piece"])
-        .withColumn(out, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
+        .withColumn(out, F.col("_offset") + F.col("_local"))
         .drop("_piece", "_local", "_offset")
     )
+
+
+def number_within(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    out: str = "rank",
+    start: int = 1,
+    pieces: int | None = None,
+) -> DataFrame:
+    """Add ``out``: each row's position (from ``start``) within its ``group_by`` group, in
+    ascending ``order_by`` order, without putting a whole group into one task."""
+    placed = running_total(df, group_by, order_by, F.lit(1), out, pieces)
+    return placed.withColumn(out, (F.col(out) + F.lit(start - 1)).cast("bigint"))

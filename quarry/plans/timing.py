@@ -118,6 +118,31 @@ def run_failures(lines: DataFrame) -> DataFrame:
     )
 
 
+def scaling_law(lines: DataFrame) -> DataFrame:
+    """Per log, the part of the run time that more workers can't shorten.
+
+    Least squares fit of seconds = serial_seconds + parallel_seconds / workers over all runs that
+    didn't fail; error_seconds is the root mean square of what the fit leaves. All three are NULL when a log has
+    only one worker count. The fit is one aggregate; a second pass measures what it leaves, since taking
+    that from the same sums would lose its digits when the fit is close.
+    """
+    runs = parse_timing_log(lines, drop_failed=True).where(F.col("workers") > 0)
+    share = 1 / F.col("workers")
+    fits = runs.groupBy("log_name").agg(
+        F.when(F.min("workers") < F.max("workers"), F.regr_slope("seconds", share)).alias("parallel_seconds"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.avg(share).alias("mean_share"),
+    )
+    fits = fits.withColumn("serial_seconds", F.col("mean_seconds") - F.col("parallel_seconds") * F.col("mean_share"))
+    left = F.col("seconds") - F.col("serial_seconds") - F.col("parallel_seconds") * share
+    return runs.join(fits, "log_name").groupBy("log_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max("serial_seconds").alias("serial_seconds"),
+        F.max("parallel_seconds").alias("parallel_seconds"),
+        F.sqrt(F.avg(left * left)).alias("error_seconds"),
+    )
+
+
 def write_series(series: DataFrame, path: str) -> DataFrame:
     """Store the series table and return it as stored."""
     series.write.mode("overwrite").parquet(path)
@@ -162,5 +187,9 @@ def run_failures_job(spark, folder: str) -> DataFrame:
     return run_failures(_log_lines(spark, folder))
 
 
+def scaling_law_job(spark, folder: str) -> DataFrame:
+    return scaling_law(_log_lines(spark, folder))
+
+
 def best_worker_count_job(spark, folder: str) -> DataFrame:
     return best_worker_count(scaling_series(all_timings(_log_lines(spark, folder))))
