@@ -84,11 +84,9 @@ def predictor_accuracy(df: DataFrame) -> DataFrame:
     )
 
 
-def per_transcript(cell: Column, n: Column) -> Column:
-    """The values of a cell for each of ``n`` transcripts: one each, one for all, or null where neither fits."""
-    pieces = F.split(cell, ";")
-    given = F.when(F.size(pieces) == n, pieces).when(F.size(pieces) == 1, F.array_repeat(pieces[0], n))
-    return F.coalesce(given, F.array_repeat(F.lit(None).cast("string"), n))
+def per_transcript(pieces: Column, n: Column) -> Column:
+    """The pieces of a cell for each of ``n`` transcripts: one each, one for all, or null where neither fits."""
+    return F.when(F.size(pieces) == n, pieces).otherwise(F.array_repeat(F.when(F.size(pieces) == 1, F.get(pieces, F.lit(0))), n))
 
 
 def transcript_annotations(df: DataFrame) -> DataFrame:
@@ -98,10 +96,11 @@ def transcript_annotations(df: DataFrame) -> DataFrame:
     transcripts gives one row.
     """
     names = TRANSCRIPT_FIELDS + [c for c in df.columns if c.endswith(("_score", "_pred"))]
-    transcripts = F.coalesce(col_ref("ensembl_transcriptid"), F.lit(""))
-    n = F.size(F.split(transcripts, ";"))
-    zipped = F.arrays_zip(*[per_transcript(col_ref(c), n).alias(c) for c in names])
-    rows = df.select(*[col_ref(c) for c in LOCUS], F.posexplode(zipped).alias("transcript_no", "values"))
+    transcripts = F.split(F.coalesce(col_ref("ensembl_transcriptid"), F.lit("")), ";")
+    # Cells are split in a step of their own: with everything in one, the generated code gets too long to compile.
+    split = df.select(*[col_ref(c) for c in LOCUS], F.size(transcripts).alias("n"), *[F.split(col_ref(c), ";").alias(c) for c in names])
+    zipped = F.arrays_zip(*[per_transcript(F.col(c), F.col("n")).alias(c) for c in names])
+    rows = split.select(*[col_ref(c) for c in LOCUS], F.posexplode(zipped).alias("transcript_no", "values"))
     values = [F.col("values").getField(c) for c in names]
     return rows.select(*LOCUS, "transcript_no", *[F.when(~v.isin("", "."), v).alias(c) for c, v in zip(names, values, strict=True)])
 
