@@ -36,3 +36,9 @@ def number_or_null(c: Column) -> Column:
     """Text read as a decimal number (white space trimmed); '.', 'nan', junk and NULL give NULL."""
     text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+
+
+def digit_sum(c: Column) -> Column:
+    """The sum of the ASCII digits in a text; 0 without any."""
+    digits = F.split(F.regexp_replace(F.coalesce(c, F.lit("")), "[^0-9]", ""), "")
+    return F.aggregate(digits, F.lit(0), lambda total, d: total + F.coalesce(d.try_cast("int"), F.lit(0)))

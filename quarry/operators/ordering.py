@@ -128,3 +128,25 @@ def number_within(
     ascending ``order_by`` order, without putting a whole group into one task."""
     placed = running_total(df, group_by, order_by, F.lit(1), out, pieces)
     return placed.withColumn(out, (F.col(out) + F.lit(start - 1)).cast("bigint"))
+
+
+def with_previous(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], value: str, out: str = "previous") -> DataFrame:
+    """Add ``out``: ``value`` of the row just before, within the ``group_by`` group in ascending ``order_by`` order.
+
+    It is null for a group's first row. Rows are range-partitioned on group and order columns together, so a very
+    large group is spread over several tasks. Only the first row of a task can have its predecessor elsewhere: it is
+    the last row of the task before, and those are one row per task, small enough to send to all. Groups with a null
+    key are not continued from one task to the next.
+    """
+    from quarry.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    keys, spark = [*group_by, *order_by], df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).withColumn("_piece", F.spark_partition_id()).checkpoint(eager=True)
+    wrapped = F.struct(F.col(value).alias("value"))  # a null value still counts as a row
+    within = ranged.withColumn("_near", F.lag(wrapped).over(Window.partitionBy(*group_by, "_piece").orderBy(*order_by)))
+    last = ranged.groupBy("_piece").agg(F.max_by(F.struct(*group_by, wrapped.alias("_far")), F.struct(*keys)).alias("_last"))
+    before = last.select("_piece", F.lag("_last").over(Window.orderBy("_piece")).alias("_last")).select("_piece", "_last.*")
+    joined = within.join(F.broadcast(before), [*group_by, "_piece"], "left")
+    return joined.select(*df.columns, F.coalesce("_near", "_far")["value"].alias(out))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import is_ascii_digits, month_number, strip_inline_tags_in, strip_ws
 from quarry.operators.influence import influence
+from quarry.operators.ordering import with_previous
 from quarry.operators.versions import latest_per_key
 from quarry.sources.xml import with_parsed_xml
 
@@ -467,6 +468,25 @@ def orphan_author_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
+def revision_log(parsed: DataFrame) -> DataFrame:
+    """What each accepted version of a record changed against the version before it, one row per field that differs.
+
+    Versions of a PMID follow each other by (file_name, record_no). Lists of names and keywords are compared as
+    they stand, joined with '; '.
+    """
+    fields = {c: F.col(c).cast("string") for c in ARTICLE_COLUMNS[1:]}
+    fields |= {"authors": F.array_join("author_names", "; "), "keywords": F.array_join("keywords", "; ")}
+    versions = parsed.where(F.col("reason").isNull()).select(
+        "pubmed_id", "file_name", "record_no", F.struct(*[c.alias(name) for name, c in fields.items()]).alias("now")
+    )
+    pairs = with_previous(versions, ["pubmed_id"], ["file_name", "record_no"], "now", "before").where("before is not null")
+    compared = [
+        F.struct(F.lit(name).alias("field"), F.col("before")[name].alias("old_value"), F.col("now")[name].alias("new_value")) for name in fields
+    ]
+    rows = pairs.select("pubmed_id", "file_name", "record_no", F.inline(F.array(*compared)))
+    return rows.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 # Jobs over a folder of input tables -------------------------------------------------------
 
 
@@ -524,6 +544,16 @@ def citation_rejects_job(spark, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def citation_revision_log_job(spark, folder: str) -> DataFrame:
+    """Write the revision log and return it as stored."""
+    from quarry.session import job_root
+
+    path = job_root(spark, "citation_revision_log", folder) + "/changes"
+    changes = revision_log(parse_citations(_records(spark, folder)))
+    changes.write.mode("overwrite").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
 def nest_citations_job(spark, folder: str) -> DataFrame:
     return nest_latest(_latest(spark, folder, ["title", "year", "author_names", "keywords"]))
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import number_or_null, whole_number_or_null
-from quarry.functions.text import col_ref
+from quarry.functions.numeric import digit_sum, number_or_null, whole_number_or_null
+from quarry.functions.text import col_ref, is_ascii_digits
+from quarry.operators.estimates import with_estimates
 from quarry.operators.ordering import running_total
 from quarry.plans.variants import LOCUS, clinical_label, rankscore_columns
 from quarry.session import job_root
@@ -105,6 +106,35 @@ def transcript_annotations(df: DataFrame) -> DataFrame:
     return rows.select(*LOCUS, "transcript_no", *[F.when(~v.isin("", "."), v).alias(c) for c, v in zip(names, values, strict=True)])
 
 
+def fill_missing_rankscores(df: DataFrame) -> DataFrame:
+    """All lines with their rank scores as numbers, the missing ones estimated from the line's known ones.
+
+    To measure the estimates, one score of each line with a whole-number position is held out: the one whose number
+    among the score columns is the position's digit sum, counted round. ``held_out`` names it, and ``estimate`` is what
+    the line's other scores say, where it is known. Known scores keep their value in their own column.
+    """
+    names = rankscore_columns(df)
+    position = col_ref("pos_1_based")
+    numbers = {c: number_or_null(col_ref(c)) for c in names}
+    known = df.withColumns({c: F.when(F.abs(n) < float("inf"), n) for c, n in numbers.items()})
+    number = F.when(is_ascii_digits(position), F.pmod(digit_sum(position), F.lit(len(names))))
+    filled = with_estimates(known.withColumn("_hidden", number), names, F.col("_hidden"), "_estimates")
+    held_out = F.get(F.array(*[F.when(col_ref(c).isNotNull(), F.lit(c)) for c in names]), F.col("_hidden"))
+    # greatest and least skip nulls, which must stay here.
+    inside = F.transform("_estimates", lambda e: F.when(e.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), e))))
+    filled = filled.withColumn("_estimates", inside).withColumn("held_out", held_out)
+    filled = filled.withColumn("estimate", F.when(F.col("held_out").isNotNull(), F.get("_estimates", F.col("_hidden"))))
+    values = {c: F.coalesce(col_ref(c), F.get("_estimates", F.lit(i))) for i, c in enumerate(names)}
+    return filled.withColumns(values).drop("_hidden", "_estimates")
+
+
+def held_out_scores(filled: DataFrame) -> DataFrame:
+    """The scores held out by ``fill_missing_rankscores`` beside their estimates: locus, column_name, actual, estimate."""
+    actual = F.coalesce(*[F.when(F.col("held_out") == c, col_ref(c)) for c in rankscore_columns(filled)])
+    rows = filled.where("estimate is not null")
+    return rows.select(*LOCUS, F.col("held_out").alias("column_name"), actual.alias("actual"), "estimate")
+
+
 # Jobs over a folder of input tables ------------------------------------------------------------
 
 
@@ -122,3 +152,11 @@ def transcript_annotations_job(spark: SparkSession, folder: str) -> DataFrame:
     path = job_root(spark, "transcript_annotations", folder) + "/transcripts"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def fill_missing_rankscores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the annotation table with its missing scores estimated, and return the held-out scores from it."""
+    filled = fill_missing_rankscores(read_heavy_table(spark, folder, "variant_annotations"))
+    path = job_root(spark, "fill_missing_rankscores", folder) + "/filled"
+    filled.write.mode("overwrite").parquet(path)
+    return held_out_scores(spark.read.schema(filled.schema).parquet(path))
