@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.scratch import ROW, Scratch, leave_out, number_rows
+from quarry.llm.scratch import ROW, Scratch, leave_out, mark_listed, number_rows
 from quarry.llm.words import runs, slices, words_of
 from quarry.sources.tables import read_table
 
@@ -27,7 +27,7 @@ from quarry.sources.tables import read_table
 COMMON = 0.001
 #: N-grams that a task gathers before it counts the common ones among them.
 GATHERED = 1 << 22
-#: Documents compared with each other at once; a longer list or larger group is cut.
+#: Documents compared with each other at once; a longer list or larger group is compared part by part.
 LIST, BLOCK = 2048, 128
 #: Half-bytes of 32 in which two sketches must agree at most, and the share of similar pairs that may fail to.
 ALIKE, MISSED = 12, 1e-8
@@ -153,24 +153,34 @@ def reach_least(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         reach = least
 
 
-def split_lists(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The entries of lists with at most ``LIST`` sets, and links (a, b) from all sets of each longer list to its
-    smallest one. Lists are measured by aggregates first, so that no task gathers a long one."""
+def split_lists(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries as lists of about ``LIST`` sets at most. The sets of a longer list are dealt into parts, and every two
+    parts make a list of their own, so that all its sets still meet. Lists are measured by aggregates first, so that no
+    task gathers a long one."""
     entries = scratch.save(entries, "entries")
     often = scratch.save(entries.groupBy("gram").count().where(F.col("count") > LIST).select("gram"), "frequent-grams")
     # Equal texts may fill a list with entries of few sets.
     frequent = scratch.save(entries.join(often, "gram", "left_semi").dropDuplicates(["gram", "node"]), "frequent")
-    long = frequent.groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("least")).where(F.col("sets") > LIST)
-    long = scratch.save(long.select("gram", "least"), "long-lists")
-    short = entries.join(often, "gram", "left_anti").unionByName(frequent.join(long, "gram", "left_anti"))
-    return short, frequent.join(long, "gram").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    parts = F.when(F.col("count") > LIST, F.ceil(2.2 * F.col("count") / LIST)).otherwise(1).cast("int").alias("parts")
+    sizes = scratch.save(frequent.groupBy("gram").count().select("gram", parts), "list-sizes")
+    dealt = deal(frequent.join(sizes, "gram")).withColumn("gram", F.when(F.col("parts") > 1, F.xxhash64("gram", "p", "q")).otherwise(F.col("gram")))
+    return entries.join(often, "gram", "left_anti").unionByName(dealt.select(*entries.columns))
+
+
+def deal(rows: DataFrame) -> DataFrame:
+    """Deal each ``node`` into one of ``parts`` and repeat it for every other part: rows with equal p and q hold two whole
+    parts, and every two nodes meet somewhere. A single part is p = q = 0."""
+    return (
+        rows.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("parts = 1 or part != other")
+        .withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")})
+    )
 
 
 def candidates(entries: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links (a, b) between sets of one list whose sizes and sketches allow the similarity. A list too long to
-    compare counts as one group of candidates."""
+    """Links (a, b) between sets of one list whose sizes and sketches allow the similarity."""
     alike = least_alike(percent)
-    short, links = split_lists(entries, scratch)
 
     def linked(batches):
         for rows, edges in runs(batches, ["gram"]):
@@ -195,8 +205,8 @@ def candidates(entries: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
             a, b = (np.concatenate(x) for x in zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x[a != b], pa.int64()) for x in (a, b)], names=["a", "b"])
 
-    compared = short.repartition("gram").sortWithinPartitions("gram").mapInArrow(linked, "a long, b long")
-    return compared.union(links).distinct()
+    lists = split_lists(entries, scratch).repartition("gram").sortWithinPartitions("gram")
+    return lists.mapInArrow(linked, "a long, b long").distinct()
 
 
 def search(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -251,16 +261,17 @@ def verify(members: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, n: int) -> DataFrame:
-    """node, team and set (all hashes as 8-byte integers) of documents whose set is ``node``."""
+    """node, team, parts and set (all hashes as 8-byte integers) of documents whose set is ``node``."""
 
     def sets(batches):
         for rows in slices(batches, "text"):
             grams, begin, digest = ngram_sets(rows.column("text"), n)
             same = np.flatnonzero(digest == rows.column("node").to_numpy())
             raw = [grams[begin[i] : begin[i + 1]].tobytes() for i in same.tolist()]
-            yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(same)), rows.column("team").take(pa.array(same)), pa.array(raw, pa.binary())], names=["node", "team", "set"])
+            names = ["node", "team", "parts"]
+            yield pa.RecordBatch.from_arrays([*(rows.column(c).take(pa.array(same)) for c in names), pa.array(raw, pa.binary())], names=[*names, "set"])
 
-    return docs.select("text", "node", "team").mapInArrow(sets, "node long, team long, set binary")
+    return docs.select("text", "node", "team", "parts").mapInArrow(sets, "node long, team long, parts int, set binary")
 
 
 def join_ngrams(
@@ -288,15 +299,12 @@ def join_ngrams(
     teams = scratch.save(teams, "teams")
     search.keep()
     classes = scratch.save(rows.where("grams > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
-    chosen = classes.join(teams, "node")
-    whole = search.save(whole_sets(numbered.select("doc_id", "text").join(chosen, "doc_id"), n), "whole-sets")
-    parts = F.ceil(F.col("count") / BLOCK).cast("int")
-    dealt = (
-        whole.join(teams.groupBy("team").count(), "team")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("team", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "node", "set")
-    )
+    parts = teams.groupBy("team").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    chosen = scratch.save(classes.join(teams.join(parts, "team"), "node"), "chosen")
+    # Few documents have candidates, so most texts need no shuffle.
+    texts = mark_listed(numbered.select("doc_id", "text"), chosen, "doc_id").where("listed").drop("listed")
+    whole = search.save(whole_sets(texts.join(chosen, "doc_id"), n), "whole-sets")
+    dealt = deal(whole).select("team", "p", "q", "node", "set")
     links = scratch.save(verify(dealt, percent), "links")
     search.drop(whole)
     reached = connected_components(links, search)
@@ -305,7 +313,7 @@ def join_ngrams(
     linked = classes.join(found.join(firsts, "component").select("node", "first"), "node", "left")
     linked = scratch.save(linked.select("node", F.coalesce("first", "doc_id").alias("component_id")), "components")
     search.keep()
-    scratch.drop(teams, classes, links)
+    scratch.drop(teams, classes, chosen, links)
     joined = rows.where("grams > 0").join(linked, "node").select("row", "doc_id", "grams", "component_id")
     alone = rows.where("grams = 0").select("row", "doc_id", "grams", F.col("doc_id").alias("component_id"))
     return joined.union(alone).withColumnRenamed("grams", "n_shingles")

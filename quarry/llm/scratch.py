@@ -114,6 +114,22 @@ def number_rows(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(docs.select(doc, F.monotonically_increasing_id().alias(ROW)), "numbered")
 
 
+def mark_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add ``listed``: false for rows whose ``key`` is certainly not in the written table ``listed``, true for those in it
+    and about one in ten others.
+
+    The table's keys become a bit map with about 8 to 16 bits for each, up to 8 MB, which is sent to all tasks. So a join
+    has to shuffle only the rows that are likely to match. Beyond 8 million keys, more of the others are marked.
+    """
+    bits = 1 << min(max(8 * listed.count(), 64).bit_length(), 26)
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    words = listed.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    words = words.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    found = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return found.withColumn("listed", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits")
+
+
 def leave_out(numbered: DataFrame, gone: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of a table from ``number_rows`` except those whose ``ROW`` is among ``gone`` (row).
 

@@ -9,8 +9,8 @@ import pytest
 
 from quarry.llm.exact_dedup import drop_copies, find_copies
 from quarry.llm.line_dedup import drop_repeated_lines
-from quarry.llm.ngram_join import LIST, drop_similar, join_ngrams, split_lists
-from quarry.llm.scratch import Scratch
+from quarry.llm.ngram_join import LIST, candidates, drop_similar, join_ngrams, split_lists
+from quarry.llm.scratch import Scratch, mark_listed
 from quarry.llm.vector_dedup import link_vectors
 
 DOCS = "doc_id long, text string, kept string"
@@ -76,9 +76,30 @@ def test_long_lists_are_not_gathered(spark):
     # Made-up lists: one of many sets, one of many entries but three sets, and a short one.
     rows = [*((1, i) for i in range(5, LIST + 6)), *((2, i % 3) for i in range(LIST + 1)), (3, 7), (3, 8)]
     entries = spark.createDataFrame([(gram, node, 50, bytearray(16)) for gram, node in rows], "gram long, node long, grams long, sketch binary")
-    short, links = split_lists(entries, Scratch(spark))
-    assert sorted((r.gram, r.node) for r in short.collect()) == [(2, 0), (2, 1), (2, 2), (3, 7), (3, 8)]
-    assert sorted((r.a, r.b) for r in links.collect()) == [(i, 5) for i in range(6, LIST + 6)]
+    cells = {}
+    for r in split_lists(entries, Scratch(spark)).collect():
+        cells.setdefault(r.gram, []).append(r.node)
+    assert sorted(cells.pop(2)) == [0, 1, 2] and sorted(cells.pop(3)) == [7, 8]
+    met = np.zeros((LIST + 6, LIST + 6), bool)
+    for nodes in cells.values():
+        assert len(nodes) == len(set(nodes)) <= LIST
+        met[np.ix_(nodes, nodes)] = True
+    assert met[5:, 5:].all() and not met[:5].any()
+
+
+def test_long_lists_do_not_join_different_texts(spark):
+    # Made-up sets with one n-gram in common; the first two have equal sketches, a few others are alike by chance.
+    rows = [(1, i, 50, bytearray(16) if i < 2 else bytearray(np.random.default_rng(i).bytes(16))) for i in range(LIST + 100)]
+    entries = spark.createDataFrame(rows, "gram long, node long, grams long, sketch binary")
+    links = {(r.a, r.b) for r in candidates(entries, 80, Scratch(spark)).collect()}
+    assert (1, 0) in links and len(links) < LIST / 20
+
+
+def test_only_listed_rows_are_sure_to_be_marked(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    marked = mark_listed(rows, rows.where("doc_id % 10 = 3"), "doc_id").where("listed")
+    found = {r.doc_id for r in marked.collect()}
+    assert set(range(3, 20_000, 10)) <= found and len(found) < 6_000
 
 
 def test_similar_documents_leave_one_of_each_group(spark):
