@@ -133,9 +133,11 @@ def mark_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
 def leave_out(numbered: DataFrame, gone: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of a table from ``number_rows`` except those whose ``ROW`` is among ``gone`` (row).
 
-    The list of what goes is narrow and written first, so Spark knows its size: it sends a short list to all tasks, and
-    only a long one makes it shuffle the texts.
+    The list of what goes is narrow and written first. Only rows that may be on it are looked up there, so the texts of
+    all others need no shuffle.
     """
     listed = scratch.save(gone.select(F.col("row").alias(ROW)), "gone")
     scratch.keep(listed, numbered)
-    return numbered.join(listed, ROW, "left_anti").select("doc.*")
+    marked = mark_listed(numbered, listed, ROW)
+    stays = marked.where("not listed").select("doc.*")
+    return stays.union(marked.where("listed").join(listed, ROW, "left_anti").select("doc.*"))
