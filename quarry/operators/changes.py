@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import col_ref
@@ -17,37 +17,46 @@ def compare_releases(older: DataFrame, newer: DataFrame, key: Sequence[str]) ->
     different values differ, sorted; it may be empty, when the same values only stand in other lines. Null equals
     only null, in keys too.
 
-    Lines are first compared by a digest, so that whole lines are read again only for keys that changed. No key's
-    lines are gathered anywhere: lines, and then cells, are counted by aggregates that combine before the shuffle.
+    Repeated lines are combined first. Of each key's different lines, one stands for all, and only the cells in which
+    others differ from it are compared one by one. So every line is shuffled twice, whatever its number of cells, and as
+    JSON text, which is shorter than an array of cells.
     """
     others = [c for c in older.columns if c not in key]
     keys = [col_ref(c).alias(f"k{i}") for i, c in enumerate(key)]
     names = [f"k{i}" for i in range(len(key))]
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), col_ref(c).alias("value")) for c in others])
-    lines = older.select(*keys, cells.alias("cells"), F.lit(False).alias("new")).union(
-        newer.select(*keys, cells.alias("cells"), F.lit(True).alias("new"))
-    )
-    sides = [F.bool_or(~F.col("new")).alias("was"), F.bool_or("new").alias("is")]
-    digests = lines.select(*names, F.sha2(F.to_json(F.col("cells.value"), {"ignoreNullFields": "false"}), 256).alias("line"), "new")
-    differs = F.col("was") != F.col("is")
+    line = F.to_json(F.array(*[col_ref(c) for c in others]).cast("array<string>"), {"ignoreNullFields": "false"}).alias("line")
+    lines = older.select(*keys, line, F.lit(False).alias("new")).union(newer.select(*keys, line, F.lit(True).alias("new")))
+    of_key = Window.partitionBy(*names)
     found = (
-        digests.groupBy(*names, "line").agg(*sides)
-        .groupBy(*names).agg(F.bool_or("was").alias("was"), F.bool_or("is").alias("is"), F.bool_or(differs).alias("differs"))
+        lines.groupBy(*names, "line")
+        .agg(F.bool_or(~F.col("new")).alias("was"), F.bool_or("new").alias("is"))
+        .withColumns({
+            "differs": F.bool_or(F.col("was") != F.col("is")).over(of_key),
+            "old_lines": F.count_if("was").over(of_key),
+            "new_lines": F.count_if("is").over(of_key),
+            "usual": F.min("line").over(of_key),
+        })
         .where("differs")
-        .select(*names, F.when(~F.col("was"), "added").when(~F.col("is"), "removed").otherwise("changed").alias("change"))
+        .withColumns({"values": F.from_json("line", "array<string>"), "usual": F.from_json("usual", "array<string>")})
     )
-
-    def same_key(right: DataFrame, left: DataFrame):
-        return [left[n].eqNullSafe(right[f"r_{n}"]) for n in names]
-
-    changed = found.where("change = 'changed'").select(*[F.col(n).alias(f"r_{n}") for n in names])
-    columns = (
-        lines.join(changed, same_key(changed, lines), "left_semi")
-        .select(*names, F.inline("cells"), "new")
-        .groupBy(*names, "column", "value").agg(*sides)
-        .groupBy(*names).agg(F.array_sort(F.collect_set(F.when(differs, F.col("column")))).alias("changed_columns"))
-        .select(*[F.col(n).alias(f"r_{n}") for n in names], "changed_columns")
+    column = F.array(*[F.lit(c) for c in others]).cast("array<string>")
+    cells = F.transform("values", lambda v, i: F.when(~v.eqNullSafe(F.get("usual", i)), F.struct(F.get(column, i).alias("column"), v.alias("value"))))
+    unusual = F.when((F.col("old_lines") > 0) & (F.col("new_lines") > 0), F.filter(cells, lambda c: c.isNotNull()))
+    names += ["old_lines", "new_lines"]
+    # The usual value is in a release unless all of its lines have another one.
+    keeps = (F.sum("old") < F.col("old_lines")) != (F.sum("new") < F.col("new_lines"))
+    compared = (
+        found.select(*names, "was", "is", F.inline_outer(unusual))
+        .groupBy(*names, "column", "value")
+        .agg(F.count_if("was").alias("old"), F.count_if("is").alias("new"))
+        .groupBy(*names, "column")
+        .agg((F.bool_or((F.col("old") > 0) != (F.col("new") > 0)) | keeps).alias("differs"))
+        .groupBy(*names)
+        .agg(F.array_sort(F.collect_set(F.when(F.col("differs"), F.col("column")))).alias("changed_columns"))
     )
-    return found.join(columns, same_key(columns, found), "left").select(
-        *[F.col(n).alias(c) for n, c in zip(names, key, strict=True)], "change", "changed_columns"
+    change = F.when(F.col("old_lines") == 0, "added").when(F.col("new_lines") == 0, "removed").otherwise("changed")
+    return compared.select(
+        *[F.col(n).alias(c) for n, c in zip(names, key, strict=False)],
+        change.alias("change"),
+        F.when(change == "changed", F.col("changed_columns")).alias("changed_columns"),
     )
