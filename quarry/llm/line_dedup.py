@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.scratch import ROW, Scratch, number_rows
+from quarry.llm.scratch import ROW, Scratch, mark_listed, number_rows
 from quarry.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,7 +107,10 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, long_words: int = 20)
     scratch.keep(cuts, numbered)
     # What stays lies between the end of one run and the beginning of the next.
     gap = F.transform("ends", lambda end, i: F.slice(lines, end + 1, F.get("begins", i) - end))
-    return numbered.join(cuts, ROW, "left").select("doc.doc_id", F.col("doc.text").alias("text"), "removed", "begins", "ends").select(
+    # Texts that lose nothing need no shuffle.
+    marked = mark_listed(numbered.select(ROW, "doc.doc_id", "doc.text"), cuts, ROW)
+    cut = marked.where("listed").join(cuts, ROW, "left")
+    return cut.unionByName(marked.where("not listed"), allowMissingColumns=True).select(
         "doc_id",
         F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).alias("lines"),
         F.coalesce("removed", F.lit(0)).alias("removed"),
