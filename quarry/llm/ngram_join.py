@@ -27,6 +27,8 @@ from quarry.sources.tables import read_table
 COMMON = 0.001
 #: N-grams that a task gathers before it counts the common ones among them.
 GATHERED = 1 << 22
+#: Bytes of text whose n-grams are hashed at once; the arrays for them take about 40 times as much memory.
+HASHED = 1 << 19
 #: Documents compared with each other at once; a longer list or larger group is compared part by part.
 LIST, BLOCK = 2048, 128
 #: Half-bytes of 32 in which two sketches must agree at most, and the share of similar pairs that may fail to.
@@ -65,6 +67,17 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return grams, begin, digest.view(np.int64)
 
 
+def repeated(held: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that occur at least ``least`` times in all arrays of ``held``, ascending, and how often. Empties ``held``,
+    and sorts in place: the numbers are many."""
+    every = np.concatenate(held)
+    held.clear()
+    every.sort()
+    first = every[: max(len(every) - least + 1, 0)]
+    some = np.unique(first[first == every[least - 1 :]])
+    return some, np.searchsorted(every, some, "right") - np.searchsorted(every, some)
+
+
 def describe(docs: DataFrame, n: int) -> DataFrame:
     """For each row: row, doc_id, grams (the set's size) and node (its digest). Besides, rows with row null:
     grams is how often the n-gram ``node`` occurs among those that a task gathered, if that is common."""
@@ -74,16 +87,15 @@ def describe(docs: DataFrame, n: int) -> DataFrame:
         held, texts = [], 0
 
         def common():
-            gram, often = np.unique(np.concatenate(held), return_counts=True)
-            some = often >= max(4, COMMON * texts)
-            return output(None, None, often[some], gram[some].astype(np.int64), int(some.sum()))
+            gram, often = repeated(held, max(4, math.ceil(COMMON * texts)))
+            return output(None, None, often, gram.astype(np.int64), len(gram))
 
         def output(row, doc_id, grams, node, size):
             columns = [row if row is not None else pa.nulls(size, ids[0]), doc_id if doc_id is not None else pa.nulls(size, ids[1])]
             return pa.RecordBatch.from_arrays([*columns, pa.array(grams, pa.int64()), pa.array(node, pa.int64())], names=["row", "doc_id", "grams", "node"])
 
         ids = []
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", HASHED):
             ids[:] = rows.column("row").type, rows.column("doc_id").type
             grams, begin, digest = ngram_sets(rows.column("text"), n)
             yield output(rows.column("row"), rows.column("doc_id"), np.diff(begin), digest, len(digest))
@@ -91,7 +103,7 @@ def describe(docs: DataFrame, n: int) -> DataFrame:
             texts += rows.num_rows
             if sum(map(len, held)) >= GATHERED:
                 yield common()
-                held, texts = [], 0
+                texts = 0
         if held:
             yield common()
 
@@ -123,7 +135,7 @@ def first_grams(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> Da
     must find it. ``common`` ascends; these n-grams stand last in the order."""
 
     def entries(batches):
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", HASHED):
             grams, begin, digest = ngram_sets(rows.column("text"), n)
             size = np.diff(begin)
             _, once = np.unique(digest, return_index=True)
@@ -264,7 +276,7 @@ def whole_sets(docs: DataFrame, n: int) -> DataFrame:
     """node, team, parts and set (all hashes as 8-byte integers) of documents whose set is ``node``."""
 
     def sets(batches):
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", HASHED):
             grams, begin, digest = ngram_sets(rows.column("text"), n)
             same = np.flatnonzero(digest == rows.column("node").to_numpy())
             raw = [grams[begin[i] : begin[i + 1]].tobytes() for i in same.tolist()]

@@ -3,13 +3,14 @@
 import hashlib
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from quarry.llm.exact_dedup import drop_copies, find_copies
 from quarry.llm.line_dedup import drop_repeated_lines
-from quarry.llm.ngram_join import LIST, candidates, drop_similar, join_ngrams, split_lists
+from quarry.llm.ngram_join import LIST, candidates, drop_similar, join_ngrams, repeated, split_lists
 from quarry.llm.scratch import Scratch, mark_listed
 from quarry.llm.vector_dedup import link_vectors
 
@@ -162,3 +163,18 @@ def test_empty_tables(spark):
     for operator in (find_copies, drop_copies, join_ngrams, drop_similar, drop_repeated_lines):
         assert operator(none).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_counting_repeated_numbers_takes_little_memory():
+    parts = [np.random.default_rng(i).integers(0, 1 << 16, 1 << 17).astype(np.uint64) for i in range(8)]
+    number, often = np.unique(np.concatenate(parts), return_counts=True)
+    size = sum(p.nbytes for p in parts)
+    tracemalloc.start()
+    try:
+        found, times = repeated(parts, 20)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == number[often >= 20].tolist() and times.tolist() == often[often >= 20].tolist()
+    assert peak < 2 * size  # the numbers themselves once more, and less than that for all else
+    assert [len(x) for x in repeated([np.arange(3, dtype=np.uint64)], 4)] == [0, 0]
