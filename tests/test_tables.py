@@ -5,6 +5,7 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import citation_tables as ct
@@ -60,6 +61,51 @@ def test_reloaded_article_replaces_all_children(spark):
     assert [tuple(r) for r in t["rejects"].collect()] == [("c.xml", 1, "7", "too_long")]
 
 
+def _record(pmid, title):
+    return f"<PubmedArticle><MedlineCitation><PMID>{pmid}</PMID><Article><ArticleTitle>{title}</ArticleTitle></Article></MedlineCitation></PubmedArticle>"
+
+
+def test_each_further_file_costs_little_more_than_its_commit(spark):
+    # Made-up citation records for the test.
+    def jobs(files):
+        rows = [(f"{i:03d}.xml", 1, _record(i, "t")) for i in range(files)]
+        recs = spark.createDataFrame(rows, "file_name string, record_no int, xml string")
+        root, group = _root(spark, "many"), uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "incremental load")
+        try:
+            ct.load_citations_incrementally(spark, recs, root)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert ct.applied_tags(spark, root) == {r[0] for r in rows}
+        assert ct.read_tables(spark, root)["articles"].count() == files
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) - jobs(2) <= 20
+
+
+def test_stopped_incremental_load_leaves_nothing_behind(spark, monkeypatch):
+    # Made-up citation records for the test.
+    schema = "file_name string, record_no int, xml string"
+    rows = [("a.xml", 1, _record(1, "a")), ("b.xml", 1, _record(2, "b")), ("c.xml", 1, _record(3, "c"))]
+    root, commit = _root(spark, "stopped"), ct.store._commit
+
+    def stop_at_second(spark, root, version, tag, base):
+        if tag == "b.xml":
+            raise InterruptedError
+        commit(spark, root, version, tag, base)
+
+    monkeypatch.setattr(ct.store, "_commit", stop_at_second)
+    with pytest.raises(InterruptedError):
+        ct.load_citations_incrementally(spark, spark.createDataFrame(rows, schema), root)
+    assert ct.applied_tags(spark, root) == {"a.xml"}
+    assert [r.title for r in ct.read_tables(spark, root)["articles"].collect()] == ["a"]
+    monkeypatch.setattr(ct.store, "_commit", commit)
+    rows[1] = ("b.xml", 1, _record("none", "b"))
+    articles = ct.load_citations_incrementally(spark, spark.createDataFrame(rows, schema), root)
+    assert sorted(r.title for r in articles.collect()) == ["a", "c"]
+    assert [r.reason for r in ct.read_tables(spark, root)["rejects"].collect()] == ["bad_key"]
+
+
 def test_full_load_is_repeatable(spark):
     records = read_table(spark, data_dir("sf0.01"), "citation_xml")
     root = _root(spark, "repeat")
