@@ -34,8 +34,9 @@ def nan_to_null(c: Column) -> Column:
 
 def number_or_null(c: Column) -> Column:
     """Text read as a decimal number (white space trimmed); '.', 'nan', junk and NULL give NULL."""
-    text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    number = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    # Most cells of a wide table hold no number: a single search settles those.
+    return F.when(c.rlike(rf"(?U)^\s*{number}\s*\z"), F.regexp_extract(c, number, 0).try_cast("double"))
 
 
 def digit_sum(c: Column) -> Column:

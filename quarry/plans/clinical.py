@@ -115,8 +115,9 @@ def fill_missing_rankscores(df: DataFrame) -> DataFrame:
     """
     names = rankscore_columns(df)
     position = col_ref("pos_1_based")
-    numbers = {c: number_or_null(col_ref(c)) for c in names}
-    known = df.withColumns({c: F.when(F.abs(n) < float("inf"), n) for c, n in numbers.items()})
+    # Two steps: in one, every text would be read twice.
+    numbers = df.withColumns({c: number_or_null(col_ref(c)) for c in names})
+    known = numbers.withColumns({c: F.when(F.abs(col_ref(c)) < float("inf"), col_ref(c)) for c in names})
     number = F.when(is_ascii_digits(position), F.pmod(digit_sum(position), F.lit(len(names))))
     filled = with_estimates(known.withColumn("_hidden", number), names, F.col("_hidden"), "_estimates")
     held_out = F.get(F.array(*[F.when(col_ref(c).isNotNull(), F.lit(c)) for c in names]), F.col("_hidden"))

@@ -126,6 +126,16 @@ def test_filled_table_keeps_known_scores_and_lines(spark):
                 assert new[c] == float(old[c]) if known(old, c) else 0 <= new[c] <= 1 if c in some else new[c] is None
 
 
+def test_each_score_is_read_as_a_number_once(spark):
+    def searches(scores):
+        row = ("1", "12", "A", "C", *["0.5"] * scores)
+        df = spark.createDataFrame([row], ["chr", "pos_1_based", "ref", "alt", *(f"s{i}_rankscore" for i in range(scores))])
+        plan = clinical.fill_missing_rankscores(df)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.upper().count("RLIKE")
+
+    assert searches(3) - searches(2) == 1
+
+
 def test_spellings_of_one_person(spark):
     # Names made up for this test.
     spelt = [
