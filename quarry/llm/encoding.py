@@ -16,6 +16,8 @@ from quarry.llm.words import slices, words_of
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task remembers at most.
 REMEMBERED = 400_000
+#: Bytes of text encoded at once; the arrays for their ids take about 20 times as much memory.
+ENCODED = 1 << 20
 #: Latin letters, then end punctuation: the tokenizer splits these two apart and lower-cases the letters.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
@@ -106,6 +108,9 @@ def encoder(definition: str) -> WordEncoder:
 def encoded(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int | None
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For each slice of the batches: its rows, the ids of its ``text`` column and where each row's begin."""
-    for rows in slices(batches, "text"):
-        yield rows, *encoder(definition).encode(rows.column("text"), end_id)
+    """For each slice of the batches: its rows, the ids of its ``text`` column and where each row's begin.
+
+    The encoder and the words that it remembers go with the task, as the process stays for tasks that encode nothing."""
+    own = WordEncoder(definition)
+    for rows in slices(batches, "text", ENCODED):
+        yield rows, *own.encode(rows.column("text"), end_id)

@@ -159,7 +159,8 @@ def reach_least(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The smallest node that each one reaches over the links of a symmetric matrix."""
     reach = nodes
     while True:
-        least = np.minimum(reach, np.where(near, reach[None, :], nodes.max()).min(axis=1))
+        least = [np.where(near[i : i + BLOCK], reach, nodes.max()).min(axis=1) for i in range(0, len(nodes), BLOCK)]
+        least = np.minimum(reach, np.concatenate(least))
         if (least == reach).all():
             return reach
         reach = least
@@ -190,6 +191,19 @@ def deal(rows: DataFrame) -> DataFrame:
     )
 
 
+def alike_sets(size: np.ndarray, prints: np.ndarray, percent: int, alike: int) -> np.ndarray:
+    """Which sets have sizes and sketches (a half-byte in each column) that allow the similarity, as a symmetric matrix. A
+    few rows at a time: the numbers behind them take far more memory than the answers."""
+    near = np.empty((len(size), len(size)), bool)
+    for i in range(0, len(size), BLOCK):
+        s, p = size[i : i + BLOCK, None], prints[i : i + BLOCK]
+        same = np.zeros((len(s), len(size)), np.uint8)
+        for k in range(32):
+            same += p[:, k, None] == prints[:, k]
+        near[i : i + BLOCK] = (same >= alike) & (100 * np.minimum(s, size) >= percent * np.maximum(s, size))
+    return near
+
+
 def candidates(entries: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between sets of one list whose sizes and sketches allow the similarity."""
     alike = least_alike(percent)
@@ -208,12 +222,8 @@ def candidates(entries: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
             for a, b in zip(edges[:-1][count > 2].tolist(), edges[1:][count > 2].tolist(), strict=True):
                 nodes, once = np.unique(node[a:b], return_index=True)
                 if len(nodes) > 1:
-                    s, p = size[a:b][once], prints[a:b][once]
-                    near = 100 * np.minimum(s[:, None], s) >= percent * np.maximum(s[:, None], s)
-                    same = np.zeros(near.shape, np.uint8)
-                    for k in range(32):
-                        same += p[:, k, None] == p[:, k]
-                    out.append((nodes, reach_least(near & (same >= alike), nodes)))
+                    near = alike_sets(size[a:b][once], prints[a:b][once], percent, alike)
+                    out.append((nodes, reach_least(near, nodes)))
             a, b = (np.concatenate(x) for x in zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x[a != b], pa.int64()) for x in (a, b)], names=["a", "b"])
 
@@ -260,11 +270,11 @@ def verify(members: DataFrame, percent: int) -> DataFrame:
 
     def verified(batches):
         for rows, edges in runs(batches, ["team", "p", "q"]):
-            node, sets = rows.column("node").to_numpy(), rows.column("set").to_pylist()
+            node, sets = rows.column("node").to_numpy(), rows.column("set")
             for a, b in zip(edges, edges[1:], strict=False):
                 nodes, once = np.unique(node[a:b], return_index=True)
                 if len(nodes) > 1:
-                    reach = reach_least(search([np.frombuffer(sets[a + i], np.int64) for i in once], percent), nodes)
+                    reach = reach_least(search([np.frombuffer(sets[a + i].as_buffer(), np.int64) for i in once.tolist()], percent), nodes)
                     some = nodes != reach
                     yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(reach[some])], names=["a", "b"])
 

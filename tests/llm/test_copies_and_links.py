@@ -10,7 +10,7 @@ import pytest
 
 from quarry.llm.exact_dedup import drop_copies, find_copies
 from quarry.llm.line_dedup import drop_repeated_lines
-from quarry.llm.ngram_join import LIST, candidates, drop_similar, join_ngrams, repeated, split_lists
+from quarry.llm.ngram_join import LIST, candidates, drop_similar, join_ngrams, reach_least, repeated, split_lists
 from quarry.llm.scratch import Scratch, mark_listed
 from quarry.llm.vector_dedup import link_vectors
 
@@ -178,3 +178,16 @@ def test_counting_repeated_numbers_takes_little_memory():
     assert found.tolist() == number[often >= 20].tolist() and times.tolist() == often[often >= 20].tolist()
     assert peak < 2 * size  # the numbers themselves once more, and less than that for all else
     assert [len(x) for x in repeated([np.arange(3, dtype=np.uint64)], 4)] == [0, 0]
+
+
+def test_following_links_takes_less_memory_than_the_links():
+    near = np.eye(LIST, dtype=bool)
+    near[np.arange(0, LIST, 2), np.arange(1, LIST, 2)] = near[np.arange(1, LIST, 2), np.arange(0, LIST, 2)] = True
+    tracemalloc.start()
+    try:
+        reach = reach_least(near, np.arange(LIST))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert reach.tolist() == [i // 2 * 2 for i in range(LIST)]
+    assert peak < near.nbytes

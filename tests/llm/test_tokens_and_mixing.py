@@ -1,14 +1,16 @@
 """Token files, packing, token counts, mixing, URL rules and toxicity on made-up rows."""
 
+import gc
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quarry.llm.encoding import tokenizer_path
+from quarry.llm.encoding import WordEncoder, encoded, tokenizer_path
 from quarry.llm.mixing import mix_documents, mix_sources
 from quarry.llm.packing import pack_documents, sum_of_squares
 from quarry.llm.scratch import Scratch
@@ -30,6 +32,17 @@ def table(spark, texts=TEXTS):
     return spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
 
 
+def test_encoders_go_with_their_task():
+    def encoders():
+        return sum(type(x) is WordEncoder for x in gc.get_objects())
+
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        definition = f.read()
+    before = encoders()
+    ids = [ids.tolist() for _, ids, _ in encoded([pa.record_batch({"text": TEXTS})], definition, None)]
+    assert sum(ids, []) == sum(token_ids(TEXTS), []) and encoders() == before
+
+
 def test_token_files_round_trip(spark):
     manifest = write_token_files(table(spark), Scratch(spark).path("files"), tokenizer_path(), end_id=1)
     found, start = {r.doc_id: r for r in read_token_files(manifest).collect()}, 0
